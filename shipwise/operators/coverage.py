@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
 from shipwise.functions.columns import all_equal, midnight_days_before, yes_no
-from shipwise.operators.shipments import distinct_lines, flagged_queue, shipment_current
+from shipwise.operators.shipments import distinct_lines, flagged_queue, pending_shipments, shipment_current
 from shipwise.sources.tables import Warehouse
 
 COVERAGE_COLUMNS = ["shipment_id", "sku_count", "score", "line_type"]
@@ -117,6 +117,25 @@ PROFILE_COLUMNS = [
 ]
 
 
+def coverage_verdicts(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | None = None) -> DataFrame:
+    """Per shipment: whether the Reno catalog and Indy stock cover every eligible SKU.
+
+    Both tests share one population, so both scores are summed in the same two
+    partial aggregates: per (shipment, SKU), then per shipment.
+    """
+    lines = eligible_lines(wh, cfg, shipments).join(indy_bins_by_sku(wh, cfg), "sku", "left")
+    per_sku = lines.groupBy("shipment_id", "sku").agg(
+        F.sum(F.col("reno_enable").cast("long")).alias("reno"), F.sum("bins").alias("indy")
+    )
+    return per_sku.groupBy("shipment_id").agg(
+        F.count(F.lit(1)).alias("sku_count"), F.sum("reno").alias("reno_score"), F.sum("indy").alias("indy_score")
+    ).select(
+        "shipment_id",
+        (F.col("sku_count") == F.col("reno_score")).alias("reno_ok"),
+        (F.col("sku_count") == F.col("indy_score")).alias("indy_ok"),
+    )
+
+
 def shipment_profile(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     """Queue rows with the Reno and Indy whole-shipment verdicts and the gift flag.
 
@@ -124,17 +143,20 @@ def shipment_profile(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     per shipment, so restricting the population to queued shipments changes no
     verdict and keeps the work proportional to the queue, not to all orders.
     """
+    return wh.derived(("profile", cfg), lambda: _shipment_profile(wh, cfg))
+
+
+def queued_shipment_ids(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Distinct shipment ids of the queue (the requeued rows add no new shipment)."""
+    return wh.derived(("queued_ids", cfg),
+                      lambda: pending_shipments(wh, cfg).select("shipment_id").distinct())
+
+
+def _shipment_profile(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     queue = flagged_queue(wh, cfg)
-    queued_ids = queue.select("shipment_id").distinct()
-    reno = reno_catalog_coverage(wh, cfg, queued_ids).select(
-        "shipment_id", (F.col("sku_count") == F.col("score")).alias("reno_ok")
-    )
-    indy = indy_stock_coverage(wh, cfg, queued_ids).select(
-        "shipment_id", (F.col("sku_count") == F.col("score")).alias("indy_ok")
-    )
+    verdicts = coverage_verdicts(wh, cfg, queued_shipment_ids(wh, cfg))
     return (
-        queue.join(reno, "shipment_id", "left")
-        .join(indy, "shipment_id", "left")
+        queue.join(verdicts, "shipment_id", "left")
         .select(
             "shipment_id",
             "priority_code",

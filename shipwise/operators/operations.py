@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwise.config import ReportConfig
 from shipwise.functions.columns import all_equal, elapsed_seconds
 from shipwise.operators.shipments import SHIPMENT_STATE_COLUMNS, distinct_lines, shipment_current
 from shipwise.sources.tables import Warehouse
@@ -215,3 +214,39 @@ def shipment_state_as_of(history: DataFrame, as_of) -> DataFrame:
     t = clock(as_of)
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
 
+
+
+def merge_state_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """A history table with new change rows merged in.
+
+    Shipments without new changes keep their rows untouched; for the others,
+    the stored versions and the new ones are re-sequenced, which closes the
+    prior current version at the first newer change.
+    """
+    from shipwise.sources.tables import Warehouse
+
+    touched = changes.select("shipment_id").distinct()
+    kept = history.join(touched, "shipment_id", "left_anti")
+    stored = history.join(touched, "shipment_id", "left_semi").select(
+        "shipment_id", F.col("valid_from").alias("updated_at"), "authorized", "imported_date",
+        "shipped_date", "is_backorder", "is_drop_ship", "is_cancelled", "is_hold", "is_temp_hold",
+        F.lit(None).cast("long").alias("order_id"),
+    )
+    fresh = changes.select(*stored.columns)
+    redone = shipment_state_history(Warehouse.from_frames(changes.sparkSession, {
+        "shipment": stored.unionByName(fresh)
+    }))
+    return kept.select(STATE_HISTORY_COLUMNS).unionByName(redone.select(STATE_HISTORY_COLUMNS))
+
+
+def _history_schema():
+    from shipwise.sources.tables import schema_of
+
+    return schema_of(
+        "shipment_id bigint, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, "
+        "authorized timestamp_ntz, imported_date timestamp_ntz, shipped_date timestamp_ntz, "
+        "is_backorder int, is_drop_ship int, is_cancelled int, is_hold int, is_temp_hold int"
+    )
+
+
+HISTORY_SCHEMA = _history_schema()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
-from shipwise.operators.coverage import shipment_profile
+from shipwise.operators.coverage import queued_shipment_ids, shipment_profile
 from shipwise.operators.shipments import shipment_lines
 from shipwise.operators.stock import warehouse_inventory
 from shipwise.sources.tables import Warehouse
@@ -80,7 +80,7 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     queued shipments, before any line-level aggregation.
     """
     profile = shipment_profile(wh, cfg)
-    lines = shipment_lines(wh, shipments=profile.select("shipment_id").distinct())
+    lines = shipment_lines(wh, shipments=queued_shipment_ids(wh, cfg))
     stock = warehouse_inventory(wh, cfg)
     return (
         lines.drop("order_sku_id")

@@ -60,15 +60,18 @@ def shipment_current(wh: Warehouse, columns: Sequence[str] | None = None) -> Dat
     updated_at are always kept), so callers do not carry unused state through
     the shuffle.
     """
-    out = latest_versions(wh.shipment, "shipment_id", "updated_at", columns)
+    full = wh.derived(
+        "shipment_current",
+        lambda: latest_versions(wh.shipment, "shipment_id", "updated_at").select(SHIPMENT_STATE_COLUMNS),
+    )
     if columns is None:
-        return out.select(SHIPMENT_STATE_COLUMNS)
-    return out
+        return full
+    return full.select("shipment_id", *[c for c in columns if c not in ("shipment_id", "updated_at")], "updated_at")
 
 
 def distinct_lines(wh: Warehouse) -> DataFrame:
     """Order lines, one per order_sku_id (repeated rows of one id are copies)."""
-    return wh.order_line.dropDuplicates(["order_sku_id"])
+    return wh.derived("distinct_lines", lambda: wh.order_line.dropDuplicates(["order_sku_id"]))
 
 
 def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None) -> DataFrame:
@@ -122,6 +125,10 @@ def pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     promise form one pairing; holds, cancellations, back orders, drop ships,
     exports and shipping exclude it, as does an order older than the lookback.
     """
+    return wh.derived(("pending", cfg), lambda: _pending_shipments(wh, cfg))
+
+
+def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     state = shipment_current(
         wh,
         ["order_id", "authorized", "imported_date", "shipped_date", "is_backorder",

@@ -63,8 +63,16 @@ def held_orders_open_shipments(spark: SparkSession, root: str) -> DataFrame:
     return operations.held_orders_open_shipments(_wh(spark, root))
 
 
-def shipment_state_history(spark: SparkSession, root: str) -> DataFrame:
-    return operations.shipment_state_history(_wh(spark, root))
+def shipment_state_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the change feed into the state-history table and return the table."""
+    from shipwise.sources import sinks, snapshots
+
+    wh = _wh(spark, root)
+    table = table or sinks.table_for(spark, "shipment_state_history", root)
+    stored = snapshots.read_latest(spark, table, operations.HISTORY_SCHEMA)
+    merged = operations.merge_state_history(stored, wh.shipment)
+    version = snapshots.write_next(merged, table)
+    return spark.read.parquet(snapshots.version_path(table, version))
 
 
 # fulfilment decisions
@@ -193,3 +201,11 @@ def storage_loops(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_rollup_by_node(spark: SparkSession, root: str) -> DataFrame:
     return storage.stock_rollup_by_node(_wh(spark, root))
+
+
+# models
+
+def requeue_risk_model(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    from shipwise.operators import requeue_model
+
+    return requeue_model.requeue_risk_model(_wh(spark, root), _cfg(as_of))

@@ -17,7 +17,7 @@ from shipwise.sources.tables import TABLE_SCHEMAS, Warehouse
 def raw_table_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write accepted and quarantined rows of every input table, then return the rule counts."""
     wh = Warehouse(spark, root)
-    out = out or sinks.job_path(spark, "validated")
+    out = out or sinks.table_for(spark, "validated", root)
     for name in TABLE_SCHEMAS:
         accepted, held = quality.split_accepted(name, wh[name])
         sinks.write_table(accepted, f"{out}/accepted/{name}")
@@ -32,7 +32,7 @@ def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
 def order_line_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write held-back lines and the clean line table, then return the held-back lines."""
     wh = Warehouse(spark, root)
-    out = out or sinks.job_path(spark, "order_lines")
+    out = out or sinks.table_for(spark, "order_lines", root)
     sinks.write_table(quality.order_line_quarantine(wh), f"{out}/quarantine")
     sinks.write_table(quality.clean_order_lines(wh), f"{out}/clean")
     return spark.read.parquet(f"{out}/quarantine")

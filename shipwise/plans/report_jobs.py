@@ -32,7 +32,7 @@ def fulfilment_report(spark: SparkSession, root: str, as_of: datetime | None = N
     partitioned by report_date; a rerun for the same date replaces that date.
     """
     wh, cfg = _setup(spark, root, as_of, cfg)
-    out = out or sinks.job_path(spark, "fulfilment_report")
+    out = out or sinks.table_for(spark, "fulfilment_report", root)
     sinks.write_dated(report.report_rows(wh, cfg), out, "report_date", cfg.as_of)
     written = sinks.read_dated(spark, out, "report_date", cfg.as_of).select(report.REPORT_COLUMNS)
     return written.orderBy(F.col("expected_delivery_date").asc_nulls_last())
@@ -48,11 +48,30 @@ def fulfilment_report_frame(spark: SparkSession, root: str, as_of: datetime | No
 def shipment_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the deduplicated shipment-line table the report reads, and return it."""
     wh, _ = _setup(spark, root)
-    out = out or sinks.job_path(spark, "shipment_lines")
+    out = out or sinks.table_for(spark, "shipment_lines", root)
     sinks.write_table(shipments.shipment_lines(wh), out)
     return spark.read.parquet(out)
 
 
+def shipment_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert the shipment change feed into the current-shipment table and return the table.
+
+    The stored current rows and the incoming changes are merged by greatest
+    updated_at per shipment and written as the table's next snapshot, so a
+    change older than the stored row never overwrites it and rerunning the
+    same input leaves the table's content unchanged.
+    """
+    from shipwise.sources import snapshots
+    from shipwise.sources.tables import TABLE_SCHEMAS
+
+    wh, _ = _setup(spark, root)
+    table = table or sinks.table_for(spark, "shipment_current", root)
+    stored = snapshots.read_latest(spark, table, TABLE_SCHEMAS["shipment"])
+    merged = shipments.latest_versions(stored.unionByName(wh.shipment), "shipment_id", "updated_at")
+    version = snapshots.write_next(merged.select(shipments.SHIPMENT_STATE_COLUMNS), table)
+    return spark.read.parquet(snapshots.version_path(table, version))
+
+
 def shipment_authorized_clock(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     wh, cfg = _setup(spark, root, as_of)
     return shipments.shipment_authorized_clock(wh, cfg)
@@ -132,6 +151,38 @@ def warehouse_inventory(spark: SparkSession, root: str, as_of: datetime | None =
                         out: str | None = None) -> DataFrame:
     """Write the per-SKU stock position for the as_of date and return it."""
     wh, cfg = _setup(spark, root, as_of)
-    out = out or sinks.job_path(spark, "warehouse_inventory")
+    out = out or sinks.table_for(spark, "warehouse_inventory", root)
     sinks.write_dated(stock.warehouse_inventory(wh, cfg), out, "position_date", cfg.as_of)
     return sinks.read_dated(spark, out, "position_date", cfg.as_of).select(stock.INVENTORY_COLUMNS)
+
+
+def snapshot_dates(last: datetime, days: int) -> list[datetime]:
+    """`days` reporting clocks one day apart, ending at `last`."""
+    from datetime import timedelta
+
+    return [last - timedelta(days=days - 1 - i) for i in range(days)]
+
+
+def report_snapshot_history(spark: SparkSession, root: str, last: datetime | None = None, days: int = 8,
+                            cfg: ReportConfig | None = None, out: str | None = None) -> DataFrame:
+    """Write one report snapshot per reporting day into the history table and return them.
+
+    All snapshots are one plan: the stock position does not depend on the
+    clock, so its stages are computed once and reused by every snapshot, and
+    the write replaces exactly the snapshot dates present in one commit.
+    """
+    from functools import reduce
+
+    wh, cfg = _setup(spark, root, last, cfg)
+    clocks = snapshot_dates(cfg.as_of, days)
+    out = out or sinks.table_for(spark, "fulfilment_report_history", root)
+    snapshots = [
+        report.report_rows(wh, cfg.at(c)).select(
+            F.lit(sinks.date_key(c)).cast("date").alias("snapshot_date"), *report.REPORT_COLUMNS
+        )
+        for c in clocks
+    ]
+    sinks.write_partitions(reduce(DataFrame.unionByName, snapshots), out, "snapshot_date")
+    keys = [sinks.date_key(c) for c in clocks]
+    written = spark.read.parquet(out).where(F.col("snapshot_date").cast("string").isin(keys))
+    return written.select("snapshot_date", *report.REPORT_COLUMNS)

@@ -35,6 +35,20 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_folder(spark), "shipwise", *parts])
 
 
+def source_key(root: str) -> str:
+    """A folder name that tells input folders apart (last path part plus a short hash)."""
+    import hashlib
+    import re
+
+    tail = re.sub(r"[^A-Za-z0-9_.-]", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "root"
+    return f"{tail}-{hashlib.sha1(root.encode()).hexdigest()[:8]}"
+
+
+def table_for(spark: SparkSession, name: str, root: str) -> str:
+    """The default location of job table `name` built from the input folder `root`."""
+    return job_path(spark, source_key(root), name)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder (one per run)."""
     return job_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")

@@ -126,6 +126,18 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = dict(tables or {})
+        self._derived: dict[object, DataFrame] = {}
+
+    def derived(self, key, build) -> DataFrame:
+        """A frame derived from the tables, built once per warehouse and key.
+
+        Operators that need the same intermediate (the current shipment state,
+        the distinct lines, the queue) get the same DataFrame, so one plan holds
+        one copy of that subtree and Spark computes its shuffle once.
+        """
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
 
     @classmethod
     def from_frames(cls, spark: SparkSession, tables: dict[str, DataFrame]) -> "Warehouse":
