@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
 from shipwise.functions.columns import all_equal, midnight_days_before, yes_no
-from shipwise.operators.shipments import distinct_lines, flagged_queue, pending_shipments, shipment_current
+from shipwise.operators.shipments import (
+    distinct_lines,
+    flagged_queue,
+    pending_shipments,
+    queue_state,
+    shipment_current,
+)
 from shipwise.sources.tables import Warehouse
 
 COVERAGE_COLUMNS = ["shipment_id", "sku_count", "score", "line_type"]
 
 
-def recent_open_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    """Unshipped, uncancelled, unheld shipments authorized on or after the coverage cutoff."""
-    state = shipment_current(wh, ["authorized", "shipped_date", "is_cancelled", "is_hold"])
+def recent_open_shipments(wh: Warehouse, cfg: ReportConfig, within_queue: bool = False) -> DataFrame:
+    """Unshipped, uncancelled, unheld shipments authorized on or after the coverage cutoff.
+
+    With `within_queue`, only shipments flagged into the report's queue are
+    considered (their states are the ones the queue already computed).
+    """
+    cols = ["authorized", "shipped_date", "is_cancelled", "is_hold"]
+    state = queue_state(wh, cfg, cols) if within_queue else shipment_current(wh, cols)
     return state.where(
         F.col("shipped_date").isNull()
         & all_equal(["is_cancelled", "is_hold"], 0)
@@ -23,18 +34,24 @@ def recent_open_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     ).select("shipment_id")
 
 
-def eligible_lines(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | None = None) -> DataFrame:
+def eligible_lines(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | None = None,
+                   within_queue: bool = False) -> DataFrame:
     """Lines of recent open shipments whose product is physical and shipped by the warehouse.
 
-    `shipments` restricts the population further to the listed shipment ids
-    (for example the queue), which keeps every per-shipment figure exact.
+    `shipments` restricts the population further to the listed shipment ids,
+    which keeps every per-shipment figure exact; `within_queue` says those ids
+    all carry a flag of the report's queue, so the queue's shipment states serve.
     """
-    lines = distinct_lines(wh).select("order_sku_id", "shipment_id", "sku")
-    population = recent_open_shipments(wh, cfg)
-    if shipments is not None:
-        population = population.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
     products = wh.sku.where(all_equal(["is_bits", "is_drop_ship"], 0)).select("sku", "reno_enable")
-    return lines.join(population, "shipment_id", "left_semi").join(products, "sku")
+    if shipments is None:
+        population = recent_open_shipments(wh, cfg)
+        lines = distinct_lines(wh).join(population, "shipment_id", "left_semi")
+    else:
+        population = recent_open_shipments(wh, cfg, within_queue=within_queue).join(
+            shipments.select("shipment_id"), "shipment_id", "left_semi")
+        # cut the line table to the population before removing repeated rows
+        lines = wh.order_line.join(population, "shipment_id", "left_semi").dropDuplicates(["order_sku_id"])
+    return lines.select("order_sku_id", "shipment_id", "sku").join(products, "sku")
 
 
 def _score_by_shipment(terms: DataFrame) -> DataFrame:
@@ -123,7 +140,8 @@ def coverage_verdicts(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | N
     Both tests share one population, so both scores are summed in the same two
     partial aggregates: per (shipment, SKU), then per shipment.
     """
-    lines = eligible_lines(wh, cfg, shipments).join(indy_bins_by_sku(wh, cfg), "sku", "left")
+    lines = eligible_lines(wh, cfg, shipments, within_queue=shipments is not None).join(
+        indy_bins_by_sku(wh, cfg), "sku", "left")
     per_sku = lines.groupBy("shipment_id", "sku").agg(
         F.sum(F.col("reno_enable").cast("long")).alias("reno"), F.sum("bins").alias("indy")
     )

@@ -70,13 +70,17 @@ def dock_pallets(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def pick_locations(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def _among(df: DataFrame, skus: DataFrame | None) -> DataFrame:
+    return df if skus is None else df.join(skus.select("sku"), "sku", "left_semi")
+
+
+def pick_locations(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Distinct addressed pick-bin entries of catalogued SKUs."""
     addressed = wh.wh_storage_unit.where(
         F.col("loc1").isNotNull() & (F.col("loc1") != "")
     ).select(F.col("inventory_summary_id").alias("id"))
     return (
-        wh.inventory_summary.where(F.col("location_type_id").isin(list(cfg.pick_location_types)))
+        _among(wh.inventory_summary, skus).where(F.col("location_type_id").isin(list(cfg.pick_location_types)))
         .join(wh.sku.select("sku"), "sku", "left_semi")
         .join(addressed, "id", "left_semi")
         .select("location_type_id", "sku", "container_key", "quantity")
@@ -84,14 +88,14 @@ def pick_locations(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def pick_weight(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def pick_weight(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Per SKU with pick entries: max(1, type-A entries) x max(1, type-B entries).
 
     The source report joins each moving row to every pick entry of each pick
     type, repeating it by this factor; the weight carries that repetition.
     """
     first, second = cfg.pick_location_types
-    counts = pick_locations(wh, cfg).groupBy("sku").agg(
+    counts = pick_locations(wh, cfg, skus).groupBy("sku").agg(
         F.count(F.when(F.col("location_type_id") == first, 1)).alias("_b1"),
         F.count(F.when(F.col("location_type_id") == second, 1)).alias("_b2"),
     )
@@ -100,7 +104,7 @@ def pick_weight(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def moving_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """One row per moving stock row, storage unit and qualifying task, before repetition.
 
     Stock rows are dock-type, positive, below the virtual-SKU bound and in the
@@ -110,7 +114,7 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     known staff.
     """
     stock = (
-        wh.inventory_summary.where(
+        _among(wh.inventory_summary, skus).where(
             (F.col("location_type_id") == cfg.dock_location_type)
             & (F.col("quantity") > 0)
             & (F.col("sku") < F.lit(cfg.dock_sku_below))
@@ -144,9 +148,9 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     )
 
 
-def weighted_moving_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def weighted_moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Moving stock with its repetition factor as a column instead of repeated rows."""
-    return moving_stock(wh, cfg).join(pick_weight(wh, cfg), "sku", "left").select(
+    return moving_stock(wh, cfg, skus).join(pick_weight(wh, cfg, skus), "sku", "left").select(
         "dock", "sku", "units", F.coalesce("weight", F.lit(1)).cast("long").alias("weight")
     )
 
@@ -162,13 +166,13 @@ def dock_movements(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     ).drop("_n")
 
 
-def dock_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def dock_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Moving units per SKU pivoted into the configured dock buckets, zero-filled.
 
     Units are multiplied by the repetition weight rather than exploded, so a
     SKU with many pick bins costs one row, not the product of its bin counts.
     """
-    moving = weighted_moving_stock(wh, cfg)
+    moving = weighted_moving_stock(wh, cfg, skus)
     sums = [
         F.coalesce(
             F.sum(F.when(F.col("dock").isin(list(names)), F.col("units") * F.col("weight"))),

@@ -76,12 +76,13 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
 
     Each line of a queued shipment pairs with every profile row of its shipment
     (a requeued shipment's lines appear twice) and carries its SKU's full stock
-    position; stock is not allocated between shipments. Lines are read only for
-    queued shipments, before any line-level aggregation.
+    position; stock is not allocated between shipments. Lines, shipment states
+    and stock are computed only for the queue's shipments and products.
     """
     profile = shipment_profile(wh, cfg)
     lines = shipment_lines(wh, shipments=queued_shipment_ids(wh, cfg))
-    stock = warehouse_inventory(wh, cfg)
+    # stock only for products on queued lines: every stock figure is per product
+    stock = warehouse_inventory(wh, cfg, skus=lines.select("sku").distinct())
     return (
         lines.drop("order_sku_id")
         .join(profile, "shipment_id")

@@ -53,17 +53,29 @@ def latest_versions(changes: DataFrame, key: str, version: str,
     )
 
 
-def shipment_current(wh: Warehouse, columns: Sequence[str] | None = None) -> DataFrame:
+def shipment_current(wh: Warehouse, columns: Sequence[str] | None = None,
+                     among: tuple[str, DataFrame] | None = None) -> DataFrame:
     """Current state of every shipment: its change-feed row with the latest updated_at.
 
     `columns` narrows the state to the fields a caller needs (the key and
-    updated_at are always kept), so callers do not carry unused state through
-    the shuffle.
+    updated_at are always kept). `among` is (name, frame of shipment_id): the
+    change feed is first cut to those shipments, so the state aggregation
+    works only on them; the state of each listed shipment is unchanged.
     """
-    full = wh.derived(
-        "shipment_current",
-        lambda: latest_versions(wh.shipment, "shipment_id", "updated_at").select(SHIPMENT_STATE_COLUMNS),
-    )
+    if among is None:
+        full = wh.derived(
+            "shipment_current",
+            lambda: latest_versions(wh.shipment, "shipment_id", "updated_at").select(SHIPMENT_STATE_COLUMNS),
+        )
+    else:
+        label, ids = among
+        full = wh.derived(
+            ("shipment_current", label),
+            lambda: latest_versions(
+                wh.shipment.join(ids.select("shipment_id"), "shipment_id", "left_semi"),
+                "shipment_id", "updated_at",
+            ).select(SHIPMENT_STATE_COLUMNS),
+        )
     if columns is None:
         return full
     return full.select("shipment_id", *[c for c in columns if c not in ("shipment_id", "updated_at")], "updated_at")
@@ -81,9 +93,13 @@ def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None) -> DataFra
     whole shipments, so the per-shipment count stays exact while the lines of
     every other shipment are never aggregated.
     """
-    lines = distinct_lines(wh).select("order_sku_id", "shipment_id", "sku", "quantity")
-    if shipments is not None:
-        lines = lines.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
+    if shipments is None:
+        lines = distinct_lines(wh)
+    else:
+        # cut the line table to the listed shipments before removing repeated rows
+        lines = wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi").dropDuplicates(
+            ["order_sku_id"])
+    lines = lines.select("order_sku_id", "shipment_id", "sku", "quantity")
     # distinct (shipment, sku) first: partial aggregation removes repeats map-side
     per_shipment = (
         lines.select("shipment_id", "sku").where(F.col("sku").isNotNull())
@@ -128,9 +144,22 @@ def pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     return wh.derived(("pending", cfg), lambda: _pending_shipments(wh, cfg))
 
 
+def queue_flagged_ids(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Distinct shipments carrying a flag of the report's queue."""
+    return wh.derived(
+        ("queue_flagged", cfg.queue_id),
+        lambda: wh.exporting_flags.where(F.col("work_type_id") == F.lit(cfg.queue_id)).select("shipment_id").distinct(),
+    )
+
+
+def queue_state(wh: Warehouse, cfg: ReportConfig, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current state of the shipments flagged into the report's queue only."""
+    return shipment_current(wh, columns, among=(f"queue{cfg.queue_id}", queue_flagged_ids(wh, cfg)))
+
+
 def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    state = shipment_current(
-        wh,
+    state = queue_state(
+        wh, cfg,
         ["order_id", "authorized", "imported_date", "shipped_date", "is_backorder",
          "is_drop_ship", "is_cancelled", "is_hold", "is_temp_hold"],
     )

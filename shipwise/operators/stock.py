@@ -27,7 +27,11 @@ INVENTORY_COLUMNS = [
 ]
 
 
-def sku_description(wh: Warehouse) -> DataFrame:
+def _among(df: DataFrame, skus: DataFrame | None) -> DataFrame:
+    return df if skus is None else df.join(skus.select("sku"), "sku", "left_semi")
+
+
+def sku_description(wh: Warehouse, skus: DataFrame | None = None) -> DataFrame:
     """Size-and-colour label and master inventory for every product.
 
     A colour that is an HTML space (`nbsp` in any case, or `#160`) leaves the
@@ -39,17 +43,17 @@ def sku_description(wh: Warehouse) -> DataFrame:
     description = F.when(html_space, F.col("sze")).otherwise(
         F.concat(F.col("sze"), F.lit(" "), color)
     )
-    return wh.sku.select("sku", description.alias("description"),
+    return _among(wh.sku, skus).select("sku", description.alias("description"),
                          F.col("inventory").alias("master_inventory"))
 
 
-def site_stock(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def site_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Units of each SKU at each configured site, over bins with a non-zero capacity.
 
     One scan and one aggregate: each site is a conditional sum, NULL where the
     SKU has no qualifying bin there (or only NULL quantities).
     """
-    rows = wh.inventory_summary.where(
+    rows = _among(wh.inventory_summary, skus).where(
         F.col("sku").isNotNull()
         & F.col("loc_max_units").isNotNull()
         & (F.col("loc_max_units") != 0)
@@ -68,19 +72,20 @@ def available_units(cfg: ReportConfig, prefix: str = "") -> F.Column:
                   [F.coalesce(F.col(prefix + name), F.lit(0)) for name in cfg.site_names])
 
 
-def warehouse_inventory(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+def warehouse_inventory(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Each stocked product's position across all sites and docks.
 
     A product is kept when any site total is non-NULL or it has dock movement;
     then the nine figures are filled with 0. Products absent from the master
-    table have no row.
+    table have no row. `skus` limits the work to the listed products (every
+    figure is per product, so theirs are unchanged).
     """
-    sites = site_stock(wh, cfg)
-    docks = dock_stock(wh, cfg).withColumn("_moving", F.lit(True))
+    sites = site_stock(wh, cfg, skus)
+    docks = dock_stock(wh, cfg, skus).withColumn("_moving", F.lit(True))
     stocked = reduce(lambda a, b: a | b,
                      [F.col(n).isNotNull() for n in cfg.site_names] + [F.col("_moving").isNotNull()])
     joined = (
-        sku_description(wh)
+        sku_description(wh, skus)
         .join(sites, "sku", "left")
         .join(docks, "sku", "left")
         .where(stocked)
