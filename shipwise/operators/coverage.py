@@ -11,6 +11,7 @@ from shipwise.operators.shipments import (
     distinct_lines,
     flagged_queue,
     pending_shipments,
+    queue_lines,
     queue_state,
     shipment_current,
 )
@@ -49,8 +50,11 @@ def eligible_lines(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | None
     else:
         population = recent_open_shipments(wh, cfg, within_queue=within_queue).join(
             shipments.select("shipment_id"), "shipment_id", "left_semi")
-        # cut the line table to the population before removing repeated rows
-        lines = wh.order_line.join(population, "shipment_id", "left_semi").dropDuplicates(["order_sku_id"])
+        # the queue's lines are shared by every clock; other lists cut the line table first
+        source = queue_lines(wh, cfg) if within_queue else wh.order_line
+        lines = source.join(population, "shipment_id", "left_semi")
+        if not within_queue:
+            lines = lines.dropDuplicates(["order_sku_id"])
     return lines.select("order_sku_id", "shipment_id", "sku").join(products, "sku")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
-from shipwise.operators.coverage import queued_shipment_ids, shipment_profile
-from shipwise.operators.shipments import shipment_lines
+from shipwise.operators.coverage import shipment_profile
+from shipwise.operators.shipments import queue_lines, shipment_lines
 from shipwise.operators.stock import warehouse_inventory
 from shipwise.sources.tables import Warehouse
 
@@ -80,9 +80,15 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     and stock are computed only for the queue's shipments and products.
     """
     profile = shipment_profile(wh, cfg)
-    lines = shipment_lines(wh, shipments=queued_shipment_ids(wh, cfg))
-    # stock only for products on queued lines: every stock figure is per product
-    stock = warehouse_inventory(wh, cfg, skus=lines.select("sku").distinct())
+    flagged_lines = queue_lines(wh, cfg)
+    # lines and stock of every shipment flagged into the queue: both are exact per
+    # shipment and per product, and neither depends on the clock, so reports for
+    # several clocks in one plan share them
+    lines = wh.derived(("report_lines", cfg.queue_id), lambda: shipment_lines(wh, lines=flagged_lines))
+    stock = wh.derived(
+        ("report_stock", cfg.queue_id, cfg.sites, cfg.dock_buckets),
+        lambda: warehouse_inventory(wh, cfg, skus=flagged_lines.select("sku").distinct()),
+    )
     return (
         lines.drop("order_sku_id")
         .join(profile, "shipment_id")

@@ -86,19 +86,31 @@ def distinct_lines(wh: Warehouse) -> DataFrame:
     return wh.derived("distinct_lines", lambda: wh.order_line.dropDuplicates(["order_sku_id"]))
 
 
-def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None) -> DataFrame:
+def lines_of(wh: Warehouse, label: str, shipments: DataFrame) -> DataFrame:
+    """Distinct lines of the listed shipments: the line table is cut before removing repeats."""
+    return wh.derived(
+        ("lines_of", label),
+        lambda: wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
+        .dropDuplicates(["order_sku_id"]),
+    )
+
+
+def queue_lines(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Distinct lines of every shipment flagged into the report's queue (independent of the clock)."""
+    return lines_of(wh, f"queue{cfg.queue_id}", queue_flagged_ids(wh, cfg))
+
+
+def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None,
+                   lines: DataFrame | None = None) -> DataFrame:
     """Each order line with its units and its shipment's count of distinct SKUs.
 
     `shipments` (a frame with a shipment_id column) restricts the result to
     whole shipments, so the per-shipment count stays exact while the lines of
-    every other shipment are never aggregated.
+    every other shipment are never aggregated. `lines` supplies distinct lines
+    already cut to whole shipments.
     """
-    if shipments is None:
-        lines = distinct_lines(wh)
-    else:
-        # cut the line table to the listed shipments before removing repeated rows
-        lines = wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi").dropDuplicates(
-            ["order_sku_id"])
+    if lines is None:
+        lines = distinct_lines(wh) if shipments is None else lines_of(wh, "listed", shipments)
     lines = lines.select("order_sku_id", "shipment_id", "sku", "quantity")
     # distinct (shipment, sku) first: partial aggregation removes repeats map-side
     per_shipment = (
