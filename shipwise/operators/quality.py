@@ -29,11 +29,14 @@ def _key_conflicts(variants: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     return variants.join(shared, reduce(lambda a, b: a & b, cond), "left_semi")
 
 
-def table_checks(name: str, df: DataFrame) -> DataFrame:
-    """Rows, NULL keys, repeated rows and conflicting rows of one table (3 rows)."""
+def table_checks(name: str, df: DataFrame, variants: DataFrame | None = None) -> DataFrame:
+    """Rows, NULL keys, repeated rows and conflicting rows of one table (3 rows).
+
+    `variants` may supply `row_variants(df)` already computed.
+    """
     first = df.columns[0]
     keys = TABLE_KEYS.get(name, ())
-    variants = row_variants(df)
+    variants = variants if variants is not None else row_variants(df)
     stats = variants.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_copies"))), F.lit(0)).alias("null_key"),
@@ -56,7 +59,7 @@ def raw_table_validation(wh: Warehouse, tables=tuple(TABLE_SCHEMAS)) -> DataFram
     return reduce(DataFrame.unionByName, [table_checks(t, wh[t]) for t in tables])
 
 
-def split_accepted(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_accepted(name: str, df: DataFrame, variants: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) rows of one table.
 
     Quarantined rows fail null_key or conflicting_key and carry the rule name
@@ -65,7 +68,7 @@ def split_accepted(name: str, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     first = df.columns[0]
     keys = TABLE_KEYS.get(name, ())
-    variants = row_variants(df)
+    variants = variants if variants is not None else row_variants(df)
     null_key = variants.where(F.col(first).isNull()).withColumn("rule", F.lit("null_key"))
     bad = [null_key]
     if keys:

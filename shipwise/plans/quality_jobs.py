@@ -15,14 +15,24 @@ from shipwise.sources.tables import TABLE_SCHEMAS, Warehouse
 
 
 def raw_table_validation(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write accepted and quarantined rows of every input table, then return the rule counts."""
+    """Write accepted and quarantined rows of every input table, then return the rule counts.
+
+    Each table's distinct rows with their copy counts are written once and
+    read back by both the split and the counts, so each table is shuffled once.
+    """
+    from functools import reduce
+
     wh = Warehouse(spark, root)
     out = out or sinks.table_for(spark, "validated", root)
+    checks = []
     for name in TABLE_SCHEMAS:
-        accepted, held = quality.split_accepted(name, wh[name])
+        sinks.write_table(quality.row_variants(wh[name]), f"{out}/variants/{name}")
+        variants = spark.read.parquet(f"{out}/variants/{name}")
+        accepted, held = quality.split_accepted(name, wh[name], variants)
         sinks.write_table(accepted, f"{out}/accepted/{name}")
         sinks.write_table(held, f"{out}/quarantine/{name}")
-    return quality.raw_table_validation(wh)
+        checks.append(quality.table_checks(name, wh[name], variants))
+    return reduce(DataFrame.unionByName, checks)
 
 
 def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
