@@ -181,3 +181,26 @@ def dock_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None)
         for bucket, names in cfg.dock_buckets
     ]
     return moving.groupBy("sku").agg(*sums)
+
+
+def normalized_name(col: F.Column) -> F.Column:
+    """A dock name compared without case, outer spaces or repeated inner spaces."""
+    return F.upper(F.trim(F.regexp_replace(col, r"\s+", " ")))
+
+
+def unbucketed_dock_units(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Moving units the dock buckets leave out because no bucket lists the dock's exact name.
+
+    The report matches dock names exactly, so a dock recorded as `dock 5` or
+    `Dock 5 ` adds to no bucket. Each such dock is listed with the bucket its
+    normalized name would match (NULL when none would), the products moving
+    there and their units, counted with the report's repetition weight.
+    """
+    listed = [(bucket, name) for bucket, names in cfg.dock_buckets for name in names]
+    exact = [name for _, name in listed]
+    lookup = F.create_map(*[x for bucket, name in listed for x in (F.lit(name.upper()), F.lit(bucket))])
+    moving = weighted_moving_stock(wh, cfg).where(~F.col("dock").isin(exact))
+    return moving.groupBy("dock").agg(
+        F.count_distinct("sku").alias("skus"),
+        F.sum(F.col("units") * F.col("weight")).cast("long").alias("units"),
+    ).select("dock", lookup[normalized_name(F.col("dock"))].alias("normalized_bucket"), "skus", "units")

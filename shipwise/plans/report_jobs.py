@@ -186,3 +186,23 @@ def report_snapshot_history(spark: SparkSession, root: str, last: datetime | Non
     keys = [sinks.date_key(c) for c in clocks]
     written = spark.read.parquet(out).where(F.col("snapshot_date").cast("string").isin(keys))
     return written.select("snapshot_date", *report.REPORT_COLUMNS)
+
+
+def unbucketed_dock_units(spark: SparkSession, root: str) -> DataFrame:
+    wh, cfg = _setup(spark, root)
+    return docks.unbucketed_dock_units(wh, cfg)
+
+
+def fulfilment_report_export(spark: SparkSession, root: str, as_of: datetime | None = None,
+                             cfg: ReportConfig | None = None, out: str | None = None) -> DataFrame:
+    """Write the report with the source report's headings as CSV for the as_of date, and return it.
+
+    One folder per report date, replaced on rerun; rows are in delivery-date
+    text order within the file set, as staff read them.
+    """
+    wh, cfg = _setup(spark, root, as_of, cfg)
+    out = out or sinks.table_for(spark, "fulfilment_report_export", root)
+    rows = report.labelled(report.fulfilment_report(wh, cfg))
+    path = f"{out}/report_date={sinks.date_key(cfg.as_of)}"
+    rows.write.mode("overwrite").option("header", True).csv(path)
+    return report.labelled(report.fulfilment_report(wh, cfg))
