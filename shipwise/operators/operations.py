@@ -181,13 +181,14 @@ def shipment_state_history(wh: Warehouse) -> DataFrame:
     """Validity intervals of each shipment state version.
 
     Each version is valid from its updated_at to the next version's. The next
-    version is found per (shipment, month of change) with a window, and the
-    last version of each month looks up the first version of the shipment's
-    next month with changes, so no task holds a shipment's whole history.
+    version is found per (shipment, day of change) with a window, and the last
+    version of each day looks up the first version of the shipment's next day
+    with changes (one row per shipment and day), so no task holds a shipment's
+    whole history.
     """
     versions = wh.shipment.dropDuplicates(["shipment_id", "updated_at"]).select(
         *[c for c in SHIPMENT_STATE_COLUMNS if c != "order_id"]
-    ).withColumn("_bucket", F.date_trunc("month", "updated_at"))
+    ).withColumn("_bucket", F.date_trunc("day", "updated_at"))
     within = Window.partitionBy("shipment_id", "_bucket").orderBy("updated_at")
     versions = versions.withColumn("_next", F.lead("updated_at").over(within))
     firsts = versions.groupBy("shipment_id", "_bucket").agg(F.min("updated_at").alias("_first"))
