@@ -1,4 +1,4 @@
-"""A running total over a global order without gathering the rows into one task."""
+"""Running totals and maxima over a global order without gathering the rows into one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from shipwise.functions.lineage import cut
 
 
+def _ranged(df: DataFrame, order: Sequence[Column], partitions: int | None) -> DataFrame:
+    # range-partitioned and checkpointed, so every later read sees the same ranges
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+
+
 def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out: str,
                        partitions: int | None = None) -> DataFrame:
     """Add `out`: the sum of `value` over all rows up to and including each row in `order`.
@@ -19,8 +25,7 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out:
     window, and adds the total of every earlier range; the range totals are one
     row per partition, so that table is bounded by the partition count.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = cut(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = _ranged(df, order, partitions)
     totals = ranged.groupBy("_range").agg(F.sum(value).alias("_range_total"))
     offsets = totals.select(
         "_range",
@@ -38,3 +43,28 @@ def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out:
         .withColumn(out, F.col("_local") + F.col("_offset"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def global_running_max_before(df: DataFrame, order: Sequence[Column], value: str, out: str,
+                              partitions: int | None = None) -> DataFrame:
+    """Add `out`: the greatest `value` over all rows strictly before each row in `order`.
+
+    `order` must be unique per row. NULL when no earlier row has a value.
+    Built like `global_running_sum`: a window within each range plus the
+    maximum of every earlier range, taken from a table of one row per range.
+    """
+    ranged = _ranged(df, order, partitions)
+    maxima = ranged.groupBy("_range").agg(F.max(value).alias("_range_max"))
+    offsets = maxima.select(
+        "_range",
+        F.max("_range_max").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_local", F.max(value).over(within))
+        .join(F.broadcast(offsets), "_range")
+        .withColumn(out, F.greatest("_local", "_offset"))
+        .drop("_range", "_local", "_offset")
+    )

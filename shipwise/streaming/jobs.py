@@ -170,8 +170,7 @@ def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, c
     batch records its hourly partial counts and its greatest created_at, so the
     next batch starts from the carried maximum instead of re-reading history.
     """
-    from pyspark.sql import Window
-
+    from shipwise.functions.running import global_running_max_before
     from shipwise.sources.tables import schema_of
 
     rows = file_stream(spark, source, TABLE_SCHEMAS["inventory_transaction"], files_per_batch)
@@ -182,10 +181,12 @@ def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, c
         carried = read_batches(spark, table, schema_of(_HOURLY_SCHEMA), before=batch_id).select(
             F.max("max_created")
         ).scalar()
-        # greatest created_at of each arrival time in the batch, then of every earlier arrival time
-        arrivals = batch.groupBy("loaded_at").agg(F.max("created_at").alias("_m"))
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        arrivals = arrivals.select("loaded_at", F.max("_m").over(earlier).alias("_before"))
+        # greatest created_at of each arrival time in the batch, then of every earlier arrival
+        # time (a range-partitioned prefix maximum, so the arrival times never meet in one task)
+        arrivals = global_running_max_before(
+            batch.groupBy("loaded_at").agg(F.max("created_at").alias("_m")),
+            [F.col("loaded_at")], "_m", "_before",
+        ).select("loaded_at", "_before")
         judged = batch.join(arrivals, "loaded_at").withColumn(
             "_mark", F.greatest(F.col("_before"), carried) - delay
         )
