@@ -68,3 +68,28 @@ def global_running_max_before(df: DataFrame, order: Sequence[Column], value: str
         .withColumn(out, F.greatest("_local", "_offset"))
         .drop("_range", "_local", "_offset")
     )
+
+
+def next_within_key(df: DataFrame, key: str, order: str, out: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Add `out`: the `order` value of the next row with the same `key` (NULL keys alike).
+
+    `(key, order)` must be unique per row. The rows are range-partitioned on
+    `(key, order)`, so one key with a great many rows spreads over several
+    ranges instead of landing in one task. Each range finds the next row with a
+    window over its own rows; a range's last row looks up the first row of the
+    next non-empty range, taken from a table of one row per range.
+    """
+    ranged = _ranged(df, [F.col(key), F.col(order)], partitions)
+    firsts = ranged.groupBy("_range").agg(F.min(F.struct(key, order)).alias("_first"))
+    following = firsts.select(
+        "_range", F.lead("_first").over(Window.orderBy("_range")).alias("_following")
+    )
+    within = Window.partitionBy("_range").orderBy(key, order)
+    nxt = F.coalesce(F.col("_lead"), F.col("_following"))
+    return (
+        ranged.withColumn("_lead", F.lead(F.struct(key, order)).over(within))
+        .join(F.broadcast(following), "_range")
+        .withColumn(out, F.when(nxt[key].eqNullSafe(F.col(key)), nxt[order]))
+        .drop("_range", "_lead", "_following")
+    )

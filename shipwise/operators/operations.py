@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.functions.columns import all_equal, elapsed_seconds
+from shipwise.functions.running import next_within_key
 from shipwise.operators.shipments import SHIPMENT_STATE_COLUMNS, distinct_lines, shipment_current
 from shipwise.sources.tables import Warehouse
 
@@ -180,29 +181,20 @@ STATE_HISTORY_COLUMNS = [
 def shipment_state_history(wh: Warehouse) -> DataFrame:
     """Validity intervals of each shipment state version.
 
-    Each version is valid from its updated_at to the next version's. The next
-    version is found per (shipment, day of change) with a window, and the last
-    version of each day looks up the first version of the shipment's next day
-    with changes (one row per shipment and day), so no task holds a shipment's
-    whole history.
+    Each version is valid from its updated_at to the next version's of the
+    same shipment. The next version is found over the versions ordered by
+    (shipment, updated_at) and split into ranges of that order, so a shipment
+    with a very long history is spread over several tasks.
     """
     versions = wh.shipment.dropDuplicates(["shipment_id", "updated_at"]).select(
         *[c for c in SHIPMENT_STATE_COLUMNS if c != "order_id"]
-    ).withColumn("_bucket", F.date_trunc("day", "updated_at"))
-    within = Window.partitionBy("shipment_id", "_bucket").orderBy("updated_at")
-    versions = versions.withColumn("_next", F.lead("updated_at").over(within))
-    firsts = versions.groupBy("shipment_id", "_bucket").agg(F.min("updated_at").alias("_first"))
-    by_shipment = Window.partitionBy("shipment_id").orderBy("_bucket")
-    next_first = firsts.select(
-        "shipment_id", "_bucket", F.lead("_first").over(by_shipment).alias("_next_bucket_first")
-    )
-    joined = versions.join(next_first, ["shipment_id", "_bucket"], "left")
-    valid_to = F.coalesce("_next", "_next_bucket_first")
-    return joined.select(
+    )
+    sequenced = next_within_key(versions, "shipment_id", "updated_at", "valid_to")
+    return sequenced.select(
         "shipment_id",
         F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
         "authorized", "imported_date", "shipped_date", "is_backorder", "is_drop_ship",
         "is_cancelled", "is_hold", "is_temp_hold",
     )
