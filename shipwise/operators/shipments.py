@@ -225,6 +225,16 @@ def requeued_shipments(wh: Warehouse, cfg: ReportConfig,
 
 
 def flagged_queue(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    """The queue as the report sees it: every pending row, plus a second copy of requeued rows."""
+    """The queue as the report sees it: every pending row, plus a second copy of requeued rows.
+
+    The pending rows are computed once and each is repeated once, or twice when
+    its shipment has an open requeue, which is the bag union of the pending rows
+    and their requeued subset without planning the pending rows twice.
+    """
     pending = pending_shipments(wh, cfg)
-    return pending.unionByName(requeued_shipments(wh, cfg, pending))
+    requeued = open_requeues(wh).distinct().withColumn("_copies", F.lit(2))
+    return (
+        pending.join(requeued, "shipment_id", "left")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1)))))
+        .select(pending.columns)
+    )
