@@ -142,6 +142,7 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
         .join(parents, "parent_id", "left")
         .select(
             F.coalesce("parent_name", F.lit(cfg.unnamed_dock)).alias("dock"),
+            F.col("parent_id").alias("dock_id"),
             "sku",
             F.col("quantity").alias("units"),
         )
@@ -151,7 +152,7 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
 def weighted_moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Moving stock with its repetition factor as a column instead of repeated rows."""
     return moving_stock(wh, cfg, skus).join(pick_weight(wh, cfg, skus), "sku", "left").select(
-        "dock", "sku", "units", F.coalesce("weight", F.lit(1)).cast("long").alias("weight")
+        "dock", "dock_id", "sku", "units", F.coalesce("weight", F.lit(1)).cast("long").alias("weight")
     )
 
 
@@ -204,3 +205,26 @@ def unbucketed_dock_units(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         F.count_distinct("sku").alias("skus"),
         F.sum(F.col("units") * F.col("weight")).cast("long").alias("units"),
     ).select("dock", lookup[normalized_name(F.col("dock"))].alias("normalized_bucket"), "skus", "units")
+
+
+def dock_stock_by_node(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Moving units per dock node, so docks that share a name are told apart.
+
+    The report buckets docks by name; this keeps the parent node id the units
+    sit under, the name the report sees (the unnamed-dock label when the node
+    is missing or has no name) and the bucket that exact name falls in (NULL
+    when none lists it). Units carry the report's repetition weight. Both sums
+    are partial aggregates, and the distinct products of a busy dock are first
+    combined per (dock, product), so one dock holding most moving stock is
+    spread over many tasks.
+    """
+    bucket_of = F.create_map(*[
+        x for bucket, names in cfg.dock_buckets for name in names for x in (F.lit(name), F.lit(bucket))
+    ])
+    return (
+        weighted_moving_stock(wh, cfg)
+        .groupBy("dock_id", "dock")
+        .agg(F.count_distinct("sku").alias("skus"),
+             F.sum(F.col("units") * F.col("weight")).cast("long").alias("units"))
+        .select("dock_id", "dock", bucket_of[F.col("dock")].alias("bucket"), "skus", "units")
+    )

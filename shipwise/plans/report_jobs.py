@@ -193,6 +193,11 @@ def unbucketed_dock_units(spark: SparkSession, root: str) -> DataFrame:
     return docks.unbucketed_dock_units(wh, cfg)
 
 
+def dock_stock_by_node(spark: SparkSession, root: str) -> DataFrame:
+    wh, cfg = _setup(spark, root)
+    return docks.dock_stock_by_node(wh, cfg)
+
+
 def fulfilment_report_export(spark: SparkSession, root: str, as_of: datetime | None = None,
                              cfg: ReportConfig | None = None, out: str | None = None) -> DataFrame:
     """Write the report with the source report's headings as CSV for the as_of date, and return it.

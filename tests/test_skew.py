@@ -27,6 +27,7 @@ QUERIES = {
     "site_stock": report_jobs.site_stock,
     "latest_task_transaction": report_jobs.latest_task_transaction,
     "dock_stock": report_jobs.dock_stock,
+    "dock_stock_by_node": report_jobs.dock_stock_by_node,
     "warehouse_inventory": report_jobs.warehouse_inventory,
     "fulfilment_report": report_jobs.fulfilment_report,
     "shipment_state_history": analytics_jobs.shipment_state_history,
