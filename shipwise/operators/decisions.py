@@ -134,20 +134,8 @@ def reno_enablement_gaps(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
 TRIAGE_LABELS = ("flagging_fault", "replacement", "waiting_for_units", "oversold", "split", "ready")
 
 
-def shipment_triage(wh: Warehouse, cfg: ReportConfig, replacement_queues=(41, 42)) -> DataFrame:
-    """One label per shipment flagged into the report's queue, with the figures behind it.
-
-    Labels, first match wins:
-    - flagging_fault: the shipment is not pending (no current state, already
-      exported, shipped, cancelled, held or back-ordered, or its order fails
-      the report's order tests) or has no lines;
-    - replacement: it is also flagged into a replacement or corporate queue;
-    - waiting_for_units: some SKU has no positive units at any site;
-    - oversold: some SKU's units on all open shipments exceed the site total;
-    - waiting_for_units: some SKU needs more units than any one site holds;
-    - split: no single site can ship it whole but the sites together can;
-    - ready: one site can ship it whole.
-    """
+def _triage_figures(wh: Warehouse, cfg: ReportConfig, replacement_queues) -> DataFrame:
+    """One row per shipment flagged into the queue with the facts triage decides on."""
     flagged = wh.exporting_flags.where(F.col("work_type_id") == cfg.queue_id).select("shipment_id").distinct()
     pending = pending_shipment_ids(wh, cfg).withColumn("_pending", F.lit(True))
     replacement = (
@@ -172,11 +160,28 @@ def shipment_triage(wh: Warehouse, cfg: ReportConfig, replacement_queues=(41, 42
         )
         .withColumn("best_single_site_skus", F.greatest(*[F.col(n) for n in cfg.site_names]))
     )
-    joined = (
+    return (
         flagged.join(pending, "shipment_id", "left")
         .join(replacement, "shipment_id", "left")
         .join(figures, "shipment_id", "left")
     )
+
+
+def shipment_triage(wh: Warehouse, cfg: ReportConfig, replacement_queues=(41, 42)) -> DataFrame:
+    """One label per shipment flagged into the report's queue, with the figures behind it.
+
+    Labels, first match wins:
+    - flagging_fault: the shipment is not pending (no current state, already
+      exported, shipped, cancelled, held or back-ordered, or its order fails
+      the report's order tests) or has no lines;
+    - replacement: it is also flagged into a replacement or corporate queue;
+    - waiting_for_units: some SKU has no positive units at any site;
+    - oversold: some SKU's units on all open shipments exceed the site total;
+    - waiting_for_units: some SKU needs more units than any one site holds;
+    - split: no single site can ship it whole but the sites together can;
+    - ready: one site can ship it whole.
+    """
+    joined = _triage_figures(wh, cfg, replacement_queues)
     label = (
         F.when(F.col("_pending").isNull() | F.col("sku_count").isNull(), "flagging_fault")
         .when(F.col("_replacement").isNotNull(), "replacement")
@@ -194,3 +199,31 @@ def shipment_triage(wh: Warehouse, cfg: ReportConfig, replacement_queues=(41, 42
         F.coalesce("oversold_skus", F.lit(0)).cast("long").alias("oversold_skus"),
         F.coalesce("best_single_site_skus", F.lit(0)).cast("long").alias("best_single_site_skus"),
     )
+
+
+def shipment_triage_reasons(wh: Warehouse, cfg: ReportConfig, replacement_queues=(41, 42)) -> DataFrame:
+    """Every triage reason that holds for each shipment flagged into the queue, one row each.
+
+    The triage label keeps only the first matching reason; here a shipment
+    that is both oversold and short at every site, or a replacement that also
+    needs a split, shows each of them. The reasons are those of the label:
+    flagging_fault, replacement, waiting_for_units (a SKU with no stock, or
+    one no site holds enough of), oversold and split; a shipment with none of
+    them is ready.
+    """
+    joined = _triage_figures(wh, cfg, replacement_queues)
+    fault = F.col("_pending").isNull() | F.col("sku_count").isNull()
+    # an unknown test counts as not holding, as it does for the label
+    waiting = (F.col("skus_without_stock") > 0) | F.coalesce(~F.col("_all_supplied"), F.lit(False))
+    holds = [
+        (fault, "flagging_fault"),
+        (F.col("_replacement").isNotNull(), "replacement"),
+        (~fault & waiting, "waiting_for_units"),
+        (~fault & (F.col("oversold_skus") > 0), "oversold"),
+        (~fault & ~waiting & (F.col("best_single_site_skus") < F.col("sku_count")), "split"),
+    ]
+    found = F.filter(F.array(*[F.when(c, F.lit(r)) for c, r in holds]), lambda r: r.isNotNull())
+    return joined.select(
+        "shipment_id",
+        F.explode(F.when(F.size(found) > 0, found).otherwise(F.array(F.lit("ready")))).alias("reason"),
+    )

@@ -101,6 +101,10 @@ def shipment_triage(spark: SparkSession, root: str, as_of: datetime | None = Non
     return decisions.shipment_triage(_wh(spark, root), _cfg(as_of))
 
 
+def shipment_triage_reasons(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return decisions.shipment_triage_reasons(_wh(spark, root), _cfg(as_of))
+
+
 # bins, tasks and staff
 
 def bin_capacity_utilization(spark: SparkSession, root: str) -> DataFrame:

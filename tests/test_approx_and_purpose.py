@@ -6,6 +6,7 @@ import math
 from datetime import datetime
 
 import pandas as pd
+import pytest
 
 from shipwise.config import ReportConfig
 from shipwise.operators import decisions, demand, requeue_model
@@ -62,6 +63,28 @@ def test_triage_labels_follow_their_figures(spark):
     assert all(labelled[s] in ("split", "replacement", "oversold", "waiting_for_units") for s in cands)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_triage_reasons_cover_the_label(spark, folder):
+    wh = Warehouse(spark, data_dir(folder))
+    cfg = ReportConfig()
+    labels = decisions.shipment_triage(wh, cfg).toPandas().set_index("shipment_id")
+    reasons = decisions.shipment_triage_reasons(wh, cfg).toPandas()
+    assert not reasons.duplicated().any()
+    assert set(reasons["shipment_id"]) == set(labels.index)
+    assert set(reasons["reason"]) <= set(decisions.TRIAGE_LABELS)
+    by_shipment = reasons.groupby("shipment_id")["reason"].apply(set)
+    for sid, found in by_shipment.items():
+        row = labels.loc[sid]
+        assert row["label"] in found
+        assert ("ready" in found) == (found == {"ready"})
+        if "flagging_fault" not in found:
+            assert ("oversold" in found) == (row["oversold_skus"] > 0)
+            if row["skus_without_stock"] > 0:
+                assert "waiting_for_units" in found and "split" not in found
+        if "split" in found:
+            assert row["best_single_site_skus"] < row["sku_count"]
+
+
 def test_forecast_matches_brute_force(spark):
     wh = Warehouse(spark, data_dir("sf0.01"))
     cfg = ReportConfig()
@@ -72,7 +95,7 @@ def test_forecast_matches_brute_force(spark):
     start = pd.Timestamp(datetime(2025, 11, 1)) - pd.Timedelta(days=56)
     lines["week"] = ((lines["created_at"] - start).dt.total_seconds() // (7 * 86400)).astype(int)
     weekly = lines.assign(q=lines["quantity"].fillna(0)).groupby(["sku", "week"])["q"].sum()
-    for sku in weekly.index.get_level_values(0).unique()[:200]:
+    for sku in weekly.index.get_level_values(0).unique():
         series = [float(weekly.get((sku, w), 0.0)) for w in range(8)]
         level = series[0]
         for x in series[1:]:
