@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,10 +165,9 @@ def frequent_sku_pairs(wh: Warehouse, min_share: float = 0.002, min_count: int =
     threshold = F.greatest(F.lit(float(min_count)), F.lit(min_share) * shipments)
     support = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("support"))
     frequent = support.where(F.col("support") >= threshold).select("sku")
-    # the frequent products are few (see above), so one ordered numbering is cheap
-    indexed = cut(frequent.withColumn(
-        "item", (F.row_number().over(Window.orderBy("sku")) - 1).cast("long")
-    ))
+    # products numbered 0.. in sku order by a range-split running count
+    counted = global_running_sum(frequent.withColumn("_one", F.lit(1)), [F.col("sku")], "_one", "_n")
+    indexed = cut(counted.select("sku", (F.col("_n") - 1).cast("long").alias("item")))
     n_items = indexed.count()
     if n_items < 2:
         return baskets.sparkSession.createDataFrame([], "sku_a bigint, sku_b bigint, shipments bigint")
