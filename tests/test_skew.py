@@ -3,8 +3,9 @@
 The hot rows are built here from the sf0.01 tables: copies of every order line
 moved onto one shipment, that shipment given a long run of state versions, a
 third of all stock rows moved onto one product, and copies of every task
-transaction moved onto one task. The results must still equal the reference
-SQL run over the same skewed tables.
+transaction moved onto one task; then one row each of the lines, flags and
+transactions is repeated as many times as half its table. The results must
+still equal the reference SQL run over the same skewed tables.
 """
 
 from __future__ import annotations
@@ -89,6 +90,15 @@ def skewed(spark):
     )
     t["inventory_transaction"] = tx.unionByName(tx_copies)
 
+    # exact copies of one row, as many as half the table, in the lines, flags and transactions
+    for name in ("order_line", "exporting_flags", "inventory_transaction"):
+        df = t[name]
+        n = df.count()
+        one = df.orderBy(*df.columns).limit(1)
+        t[name] = df.unionByName(
+            one.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("_k")
+        )
+
     for name, df in t.items():
         df.write.parquet(f"{out}/{name}.parquet")
 
@@ -111,6 +121,11 @@ def test_hot_keys_hold_a_third(spark, skewed):
         f"SELECT avg(CASE WHEN shipment_id = {hot_shipment} THEN 1 ELSE 0 END) FROM shipment"
     ).fetchone()[0]
     assert versions >= 1 / 3
+    cols = "id, inventory_work_queue_id, created_admin_id, completed_admin_id, created_at, loaded_at"
+    copies = con.execute(
+        f"SELECT max(n) / sum(n) FROM (SELECT count(*) AS n FROM inventory_transaction GROUP BY {cols})"
+    ).fetchone()[0]
+    assert copies >= 1 / 3
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
