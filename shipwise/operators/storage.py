@@ -77,7 +77,8 @@ def _walk(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
             F.concat("path", F.array(F.col("parent"))).alias("path"),
         )
         ancestry_steps.append(reached.select("node_id", F.col("last_id").alias("ancestor_id"), "depth"))
-        frontier = cut(reached)
+        # `reached` reads the checkpointed step, so the next step's plan stays one step deep
+        frontier = reached
     spark = wh.spark
     ancestry = spark.createDataFrame([], "node_id bigint, ancestor_id bigint, depth int")
     for s in ancestry_steps:
