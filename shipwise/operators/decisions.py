@@ -136,12 +136,17 @@ TRIAGE_LABELS = ("flagging_fault", "replacement", "waiting_for_units", "oversold
 
 def _triage_figures(wh: Warehouse, cfg: ReportConfig, replacement_queues) -> DataFrame:
     """One row per shipment flagged into the queue with the facts triage decides on."""
-    flagged = wh.exporting_flags.where(F.col("work_type_id") == cfg.queue_id).select("shipment_id").distinct()
-    pending = pending_shipment_ids(wh, cfg).withColumn("_pending", F.lit(True))
-    replacement = (
-        wh.exporting_flags.where(F.col("work_type_id").isin(list(replacement_queues)))
-        .select("shipment_id").distinct().withColumn("_replacement", F.lit(True))
+    # one pass over the flags of the queue and the replacement queues marks both
+    queued = (
+        wh.exporting_flags.where(F.col("work_type_id").isin([cfg.queue_id, *replacement_queues]))
+        .groupBy("shipment_id")
+        .agg(F.max(F.col("work_type_id") == cfg.queue_id).alias("_queued"),
+             F.max(F.col("work_type_id").isin(list(replacement_queues))).alias("_replacement"))
+        .where(F.col("_queued"))
+        .select("shipment_id", F.when(F.col("_replacement"), F.lit(True)).alias("_replacement"))
     )
+    flagged = queued.select("shipment_id")
+    pending = pending_shipment_ids(wh, cfg).withColumn("_pending", F.lit(True))
     demand = shipment_demand(wh, flagged)
     supply = site_supply(wh, cfg, demand)
     oversold = oversold_skus(wh, cfg).select("sku").withColumn("_oversold", F.lit(True))
@@ -161,8 +166,7 @@ def _triage_figures(wh: Warehouse, cfg: ReportConfig, replacement_queues) -> Dat
         .withColumn("best_single_site_skus", F.greatest(*[F.col(n) for n in cfg.site_names]))
     )
     return (
-        flagged.join(pending, "shipment_id", "left")
-        .join(replacement, "shipment_id", "left")
+        queued.join(pending, "shipment_id", "left")
         .join(figures, "shipment_id", "left")
     )
 
