@@ -30,26 +30,32 @@ def fillings(bins: int = BINS) -> list[tuple[int, ...]]:
     return out
 
 
-def non_negative_least_squares(a: np.ndarray, b: np.ndarray, max_steps: int = 1000) -> np.ndarray:
-    """x >= 0 that minimises |a x - b|, by the active-set method of Lawson and Hanson."""
+def non_negative_least_squares(a: np.ndarray, b: np.ndarray, max_steps: int = 600) -> np.ndarray:
+    """x >= 0 that minimises |a x - b|, by the active-set method of Lawson and Hanson.
+
+    Works on the normal equations, with a trace of damping for columns that depend on others.
+    """
+    gram, right = a.T @ a, a.T @ b
     x, free = np.zeros(a.shape[1]), np.zeros(a.shape[1], dtype=bool)
-    scale = max(1.0, float(np.abs(b).max(initial=0.0)))
+    scale = max(1.0, float(np.abs(right).max(initial=0.0)))
     for _ in range(max_steps):
-        gain = np.where(free, -np.inf, a.T @ (b - a @ x))
+        gain = np.where(free, -np.inf, right - gram[:, free] @ x[free])
         best = int(np.argmax(gain))
-        if gain[best] <= 1e-7 * scale:
+        if gain[best] <= 1e-6 * scale:
             break
         free[best] = True
         while True:
+            own = np.flatnonzero(free)
+            part = gram[np.ix_(own, own)] + 1e-9 * np.eye(len(own))
             trial = np.zeros_like(x)
-            trial[free] = np.linalg.lstsq(a[:, free], b, rcond=None)[0]
-            below = free & (trial <= 1e-9 * scale)
+            trial[own] = np.linalg.solve(part, right[own])
+            below = free & (trial <= 0)
             if not below.any():
                 break
             step = np.min(x[below] / np.maximum(x[below] - trial[below], 1e-300))
-            x = x + step * (trial - x)
-            free &= x > 1e-9 * scale
-            x[~free] = 0.0
+            x = np.maximum(x + step * (trial - x), 0.0)
+            x[below & (x <= 1e-12 * scale)] = 0.0
+            free &= x > 0
         x = trial
     return x
 
@@ -103,9 +109,9 @@ def token_pieces(documents: DataFrame, tokenizer: str, window: int = 2048, end_i
 
         import pyarrow as pa
 
-        from shipwise.llm.tokens import WordEndTokenizer
+        from shipwise.llm.tokens import word_end_tokenizer
 
-        tokens = WordEndTokenizer(tokenizer)
+        tokens = word_end_tokenizer(tokenizer)
         names = [c.split()[0] for c in schema.split(", ")] + ["ids"] * with_ids
         for batch in batches:
             ids, texts = (c.to_pylist() for c in batch.columns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 
@@ -13,6 +14,12 @@ _BLANK, _LETTER, _DIGIT, _OTHER = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
+@lru_cache(maxsize=1)
+def word_end_tokenizer(path: str) -> WordEndTokenizer:
+    """The tokenizer of `path`, set up once for all tasks of a worker."""
+    return WordEndTokenizer(path)
+
+
 def _kinds() -> np.ndarray:
     """Per code point, what the split pattern takes it for."""
     kinds = np.full(0x110000, _OTHER, np.uint8)

@@ -69,7 +69,7 @@ def learn_lexicon(labelled: DataFrame, settings: LexiconSettings = LexiconSettin
     by_hash = labelled.where("text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"),
                                                         F.xxhash64("doc_id").alias("h"))
     rows = by_hash.where("toxic = 1").orderBy("h", "text").limit(settings.sample).union(
-        by_hash.where("toxic = 0").orderBy("h", "text").limit(settings.sample))
+        by_hash.where("toxic = 0").orderBy("h", "text").limit(settings.sample)).select("text", "toxic")
     prefixes = settings.prefixes
 
     def count(batches: Iterator) -> Iterator:
