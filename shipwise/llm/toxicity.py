@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shipwise.functions.lineage import cut
+
 #: Cyrillic and Greek letters that look like Latin ones, and the digits and signs that
 #: stand for letters.
 LOOKALIKES = {
@@ -36,11 +38,12 @@ _BREAKS = re.compile(r"[\W_]+")
 @dataclass(frozen=True)
 class LexiconSettings:
     #: Labelled documents learned from: at most so many of each label, by hash of their id.
-    sample: int = 6000
+    sample: int = 4000
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
     #: A term stands in at least so many toxic documents, and in toxic ones mostly.
     min_documents: int = 5
     min_odds: float = 20.0
+    common_share: float = 0.03
     #: Harmless phrases; a match inside one doesn't count.
     exceptions: tuple[str, ...] = ("trash can", "trash bin", "pond scum", "class clown")
 
@@ -58,50 +61,92 @@ def _terms(text: str, prefixes: Sequence[int]) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for n in prefixes for w in words if len(w) >= n}
 
 
+def _sampled(labelled: DataFrame, sample: int) -> DataFrame:
+    """Up to `sample` different texts of either label, by hash."""
+    rows = labelled.where("text <> '' AND toxic IS NOT NULL").select(
+        F.xxhash64("text").alias("h"), "text", F.col("toxic").cast("int").alias("toxic"))
+    rows = rows.dropDuplicates(["h", "toxic"])
+    return cut(rows.where("toxic = 1").orderBy("h").limit(sample).union(
+        rows.where("toxic = 0").orderBy("h").limit(sample)))
+
+
+def _choose(found: list[frozenset[str]], clean: dict[str, int], settings: LexiconSettings) -> dict[str, int]:
+    """Terms that together explain the toxic texts: those in most texts not yet explained first.
+
+    Words that merely stand beside toxic ones explain no text of their own, so copies of
+    a toxic text don't bring in its other words. Terms that many of the texts hold follow,
+    explained or not. Returns the number of texts that hold each term.
+    """
+    holders: dict[str, set[int]] = {}
+    for i, terms in enumerate(found):
+        for term in terms:
+            holders.setdefault(term, set()).add(i)
+    sizes = {term: len(texts) for term, texts in holders.items()}
+    chosen = {}
+    while holders:
+        best = max(holders, key=lambda t: (len(holders[t]) - 5 * clean[t], -len(t), t))
+        covered = set(holders.pop(best))
+        if len(covered) < settings.min_documents:
+            break
+        chosen[best] = sizes[best]
+        for term in list(holders):
+            holders[term] -= covered
+            if len(holders[term]) < settings.min_documents:
+                del holders[term]
+    common = [t for t, n in sizes.items() if n >= settings.common_share * len(found)]
+    for term in sorted(common, key=lambda t: (5 * clean[t] - sizes[t], len(t), t)):
+        if sizes[term] >= settings.min_documents and not any(
+                term.startswith(t) or t.startswith(term) for t in chosen):
+            chosen[term] = sizes[term]
+    return chosen
+
+
 def learn_lexicon(labelled: DataFrame, settings: LexiconSettings = LexiconSettings()) -> dict[str, float]:
-    """Terms and their weights from rows of doc_id, text and toxic.
+    """Terms and their weights from rows with text and toxic (0 or 1).
 
     A term starts with a space, where a word begins, and ends with one if it is a whole
-    word. Of terms that stand in the same documents the shortest is kept. Without toxic rows
-    the lexicon is empty.
+    word. Its weight is the logarithm of how much more often toxic texts hold it. Without
+    toxic rows the lexicon is empty.
     """
-    # bounded: a lexicon is settled by a few thousand documents of either kind
-    by_hash = labelled.where("text IS NOT NULL").select("text", F.col("toxic").cast("int").alias("toxic"),
-                                                        F.xxhash64("doc_id").alias("h"))
-    rows = by_hash.where("toxic = 1").orderBy("h", "text").limit(settings.sample).union(
-        by_hash.where("toxic = 0").orderBy("h", "text").limit(settings.sample)).select("text", "toxic")
+    # bounded: a lexicon is settled by a few thousand texts of either kind
+    rows = _sampled(labelled, settings.sample).select("text", "toxic")
     prefixes = settings.prefixes
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        counts = (Counter(), Counter())
-        documents = [0, 0]
+        counts, documents = (Counter(), Counter()), [0, 0]
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 counts[toxic].update(_terms(text, prefixes))
                 documents[toxic] += 1
-        terms = ["", *(counts[0] | counts[1])]
+        terms = ["", *counts[1], *(t for t in counts[0] if t not in counts[1])]
         columns = [[documents[k], *(counts[k][t] for t in terms[1:])] for k in (0, 1)]
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array(c, pa.int64()) for c in columns)],
                                          ["term", "clean", "toxic"])
 
     counts = rows.repartition(8).mapInArrow(count, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    found = counts.where((F.col("term") == "") | (F.col("toxic") >= settings.min_documents)).collect()
-    totals = next((r for r in found if r.term == ""), None)
+    kept = counts.where((F.col("term") == "") | (F.col("toxic") >= settings.min_documents)).collect()
+    totals = next((r for r in kept if r.term == ""), None)
     if not totals or not totals.toxic:
         return {}
-    odds = {
-        r.term: ((r.toxic + 0.5) / (totals.toxic + 1)) / ((r.clean + 0.5) / (totals.clean + 1))
-        for r in found if r.term
-    }
-    chosen: dict[str, float] = {}
-    for term in sorted(odds, key=len):
-        shorter = any(term.startswith(term[:n]) and term[:n] in chosen for n in range(2, len(term)))
-        if odds[term] >= settings.min_odds and not shorter:
-            chosen[term] = math.log(odds[term])
-    return chosen
+
+    def odds(toxic: int, clean: int) -> float:
+        return ((toxic + 0.5) / (totals.toxic + 1)) / ((clean + 0.5) / (totals.clean + 1))
+
+    clean = {r.term: r.clean for r in kept if r.term and odds(r.toxic, r.clean) >= settings.min_odds}
+
+    def find(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        for batch in batches:
+            found = [sorted(_terms(t, prefixes) & clean.keys()) for t in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string()))], ["terms"])
+
+    found = rows.where("toxic = 1").select("text").mapInArrow(find, "terms array<string>").collect()
+    chosen = _choose([frozenset(r.terms) for r in found], clean, settings)
+    return {term: math.log(odds(toxic, clean[term])) for term, toxic in chosen.items()}
 
 
 def score_toxicity(documents: DataFrame, lexicon: dict[str, float],

@@ -98,7 +98,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshol
     The longest fitting rule decides. Without one, a host is blocked when its distrust
     exceeds `threshold` times its trust; hosts that no link ties to a seed have neither and
     are allowed, as are NULL urls and urls without a host. Seeds are hosts with pages that a
-    rule covers, each weighted by its share of them. Repeated pages count each time; other
+    rule covers, each weighted by its share of them; trust and distrust add up to 1 each. Repeated pages count each time; other
     columns may have any name.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
@@ -108,7 +108,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshol
     links = cut(host_links(pages))
     scores = None
     for verdict, name, ends in (("allow", "trust", ("source", "target")), ("block", "distrust", ("target", "source"))):
-        seeds = hosts.where(F.col(verdict) > 0).select("host", F.col(verdict).alias("start"))
+        seeds = hosts.where(F.col(verdict) > 0)
+        total = seeds.agg(F.sum(verdict)).head()[0] or 1.0
+        seeds = seeds.select("host", (F.col(verdict) / total).alias("start"))
         found = spread(_shares(links, *ends), seeds).withColumnRenamed("score", name)
         scores = found if scores is None else scores.join(found, "host", "full")
     bad = F.coalesce("distrust", F.lit(0.0)) > threshold * F.coalesce("trust", F.lit(0.0))
