@@ -56,8 +56,15 @@ class QualityRules:
     common_words: Mapping[str, Sequence[str]] = field(default_factory=lambda: COMMON_WORDS)
 
 
-def _octets_without(text: Column, part: str, by: str = "") -> Column:
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part), F.lit(by)))
+def _count_parts(column: str, parts: Sequence[str]) -> Column:
+    """How often each of `parts` stands in the text, as an array."""
+    text = F.col(column)
+
+    def count(part: Column) -> Column:
+        rest = F.replace(text, part, F.lit(""))
+        return ((F.octet_length(text) - F.octet_length(rest)) / F.octet_length(part)).cast("int")
+
+    return F.transform(F.array(*map(F.lit, parts)), count)
 
 
 def _distance(own: Column, reference: Sequence[float]) -> Column:
@@ -114,14 +121,14 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
     languages = list(rules.common_words.values())
-    known = sorted({w for ws in languages for w in ws})
+    known = [w for ws in languages for w in ws]
     hits = F.array_join(F.filter("words", lambda w: w.isin(known)), "  ")
     rest = F.regexp_replace(text, r"\p{Ll}+", "")
     df = df.select(
         "row", "text", "n_repeat_words",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        sum((_octets_without(text, s) for s in SYMBOLS), F.lit(0)).cast("long").alias("n_symbols"),
+        _count_parts("text", list(SYMBOLS)).alias("symbols"),
         lines.alias("lines"),
         F.concat(F.lit(" "), hits, F.lit(" ")).alias("hits"),
         F.length(text).alias("chars"),
@@ -129,9 +136,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     )
     df = df.withColumns({
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        "counts": F.array(*(
-            (_octets_without(F.col("hits"), f" {w} ") / (len(w.encode()) + 2)) for w in known
-        )),
+        "n_symbols": F.aggregate("symbols", F.lit(0), lambda a, b: a + b).cast("long"),
+        "counts": _count_parts("hits", [f" {w} " for w in known]),
         "small": F.col("chars") - F.length("rest"),
         "capitals": F.length("rest") - F.length(F.regexp_replace("rest", r"\p{Lu}+", "")),
         "blanks": F.length("rest") - F.length(F.regexp_replace("rest", r"\s+", "")),
@@ -142,12 +148,15 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     classes.append(F.col("chars") - F.col("digits") - sum(classes[1:], classes[0]))
     judged = F.greatest(F.col("chars") - F.col("digits"), F.lit(1))
 
-    def from_language(ws: Sequence[str]) -> Column:
-        own = [F.col("counts")[known.index(w)] / F.greatest("n_words", F.lit(1)) for w in ws]
-        return _distance(F.array(*own, 1 - sum(own[1:], own[0])), zipf_shares(len(ws)))
-
+    first, distances = 1, []
+    for i, ws in enumerate(languages):
+        share = F.transform(F.slice("counts", first, len(ws)), lambda n: n / F.greatest("n_words", F.lit(1)))
+        df = df.withColumn(f"shares_{i}", share)
+        others = 1 - F.aggregate(f"shares_{i}", F.lit(0.0), lambda a, b: a + b)
+        distances.append(_distance(F.concat(f"shares_{i}", F.array(others)), zipf_shares(len(ws))))
+        first += len(ws)
     df = df.withColumns({
-        "word_distance": F.least(*(from_language(ws) for ws in languages), F.lit(1.0)),
+        "word_distance": F.least(*distances, F.lit(1.0)),
         "class_distance": _distance(F.array(*(c / judged for c in classes)), PROSE_CLASSES),
         "base_failed": (F.col("n_words") < rules.min_words)
         | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")),
