@@ -69,7 +69,8 @@ def draw_blocks(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     step = 10_000
     runs = sources.where("slots > 0").withColumn(
         "run", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(slots - 1) div {step}"))))
-    runs = runs.repartition("number", "run")
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = runs.repartition(tasks, "number", "run")
     slots = runs.withColumn("nth", F.explode(F.sequence(
         F.col("run") * step, F.least((F.col("run") + 1) * step, F.col("slots")) - 1)))
     place = permuted(F.col("first_slot") + F.col("nth"), F.col("all_slots"), F.lit(mixture.seed))
@@ -102,7 +103,8 @@ def words_taken(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
         F.explode(F.expr(f"sequence(before div {b}, (before + size - 1) div {b})")).alias("block"))
     overlap = F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * b) - F.greatest(
         F.col("before"), F.col("block") * b)
-    taken = parts.join(uses, ["number", "block"]).groupBy("number", "before").agg(
+    # Spark can't foresee how many slots the short list of sources grows into
+    taken = parts.join(uses.hint("merge"), ["number", "block"]).groupBy("number", "before").agg(
         F.sum(overlap * F.col("uses")).alias("taken"))
     # a place holds one row with words; rows without words may share it and take nothing
     return rows.join(taken, ["number", "before"], "left").select(
