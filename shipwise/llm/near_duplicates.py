@@ -62,26 +62,37 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def follow_paths(sets: DataFrame, similarity: float, seeds: list[int]) -> DataFrame:
-    """path and id: where each row (id, path, shingles) goes on, once for every seed."""
+    """`paths`, where each row goes on from its `path`, in place of `path` and `shingles`.
+
+    The paths of all seeds stand in one array; the other columns, all longs, stay.
+    """
+    rest = [c for c in sets.columns if c not in ("path", "shingles")]
+
     def choose(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            ids, paths, lists = batch.columns
+            lists = batch.column("shingles")
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
             tokens = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             own = np.repeat(np.arange(len(sizes)), sizes)
             limit = (2.0**64 / (similarity * np.maximum(sizes, 2)))[own]
-            base = tokens + _mixed(paths.to_numpy(zero_copy_only=False).view(np.uint64))[own]
+            paths = batch.column("path").to_numpy(zero_copy_only=False).view(np.uint64)
+            base = tokens + _mixed(paths)[own]
+            rows, found = [], []
             for seed in seeds:
                 hashed = _mixed(base + _mixed(np.array([seed], np.uint64)))
                 taken = (hashed < limit) | (sizes[own] == 1)
-                at = own[taken]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_mixed(hashed[taken] + np.uint64(1)).view(np.int64)), ids.take(pa.array(at))],
-                    ["path", "id"])
+                rows.append(own[taken])
+                found.append(_mixed(hashed[taken] + np.uint64(1)).view(np.int64))
+            row = np.concatenate(rows)
+            ends = np.append(0, np.cumsum(np.bincount(row, minlength=len(sizes)))).astype(np.int32)
+            chosen = pa.array(np.concatenate(found)[np.argsort(row, kind="stable")])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in rest), pa.ListArray.from_arrays(pa.array(ends), chosen)], [*rest, "paths"])
 
-    return sets.select("id", "path", "shingles").mapInArrow(choose, "path long, id long")
+    schema = ", ".join(f"{c} long" for c in rest) + ", paths array<long>"
+    return sets.select(*rest, "path", "shingles").mapInArrow(choose, schema)
 
 
 def linked(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -180,25 +191,29 @@ def compare_groups(rows: DataFrame, settings: JoinSettings) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, root long, links long")
 
 
-def _buckets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """group, id, members: buckets of the trees of all runs, small or split as far as allowed."""
-    def counted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        sizes = rows.groupBy("path").agg(
-            F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
-        # runs often gather the same few sets again: one such bucket is enough
-        sizes = sizes.where("members > 1").groupBy("members", "who").agg(F.min("path").alias("path"))
-        rows = cut(rows.join(sizes.select("path", "members"), "path"))
-        small = F.col("members") <= settings.small_bucket
-        return rows.where(small), rows.where(~small)
+def _counted(rows: DataFrame) -> DataFrame:
+    """id, path and members of the buckets that gather more than one set.
+
+    Runs often gather the same few sets again; one such bucket is enough.
+    """
+    rows = rows.distinct()
+    sizes = rows.groupBy("path").agg(
+        F.count("*").alias("members"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"))
+    sizes = sizes.where("members > 1").groupBy("members", "who").agg(F.min("path").alias("path"))
+    return cut(rows.join(sizes.select("path", "members"), "path"))
+
 
-    root = sets.select("id", F.lit(0).cast("long").alias("path"), "shingles")
-    done, large = counted(follow_paths(root, settings.similarity, list(range(1, settings.runs + 1))).distinct())
+def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The small buckets, and the large ones split by further shingles as far as allowed."""
+    small = F.col("members") <= settings.small_bucket
+    done, large = buckets.where(small), buckets.where(~small)
     for depth in range(2, settings.max_depth + 1):
         if large.isEmpty():
             break
         deeper = large.select("id", "path").join(sets.select("id", "shingles"), "id")
-        found, larger = counted(follow_paths(deeper, settings.similarity, [-depth % 2**32]).distinct())
-        done, large = done.union(found), larger
+        found = follow_paths(deeper, settings.similarity, [1000 + depth])
+        found = _counted(found.select("id", F.explode("paths").alias("path")))
+        done, large = done.union(found.where(small)), found.where(~small)
     return done.union(large).withColumnRenamed("path", "group")
 
 
@@ -212,14 +227,22 @@ def near_duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSe
     Repeated rows are copies of each other; where rows share a doc_id but not the text, one
     of the texts stands for all. Other columns are ignored.
     """
-    shingled = cut(shingle_sets(documents, settings.shingle_words))
-    alike = shingled.groupBy("key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    members = cut(shingled.select("doc_id", "key").join(alike, "key").select("doc_id", "id", "copies"))
-    firsts = members.where("doc_id = id").groupBy("id").agg(F.max("copies").alias("copies"))
-    sets = shingled.dropDuplicates(["doc_id"]).join(firsts, F.col("doc_id") == F.col("id")).select(
-        "id", "copies", "shingles")
-
-    rows = _buckets(sets, settings).join(sets, "id")
+    shingled = shingle_sets(documents, settings.shingle_words)
+    # shingles outweigh all else, so they are made again below instead of kept for all rows
+    start = shingled.select("doc_id", "key.h", F.col("key.g").cast("long").alias("g"),
+                            F.col("key.n").cast("long").alias("n"),
+                            F.lit(0).cast("long").alias("path"), "shingles")
+    first = cut(follow_paths(start, settings.similarity, list(range(1, settings.runs + 1))))
+    alike = first.groupBy("h", "g", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    members = cut(first.join(alike, ["h", "g", "n"]).select(
+        "doc_id", "id", "copies", F.when(F.col("doc_id") == F.col("id"), F.col("paths")).alias("paths")))
+    buckets = _counted(members.select("id", F.explode("paths").alias("path")))
+
+    gathered = buckets.select("id").distinct().join(
+        members.where("doc_id = id").groupBy("id").agg(F.max("copies").alias("copies")), "id")
+    sets = cut(shingled.select("doc_id", "shingles").join(gathered, F.col("doc_id") == F.col("id")).select(
+        "id", "copies", "shingles").dropDuplicates(["id"]))
+    rows = _split_large(buckets, sets, settings).join(sets, "id")
     edges = compare_groups(rows, settings).select(F.col("id").alias("a"), F.col("root").alias("b"))
     classes = cut(connected_components(edges))
 
