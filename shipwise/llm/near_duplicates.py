@@ -71,7 +71,8 @@ def follow_paths(sets: DataFrame, similarity: float, seeds: list[int]) -> DataFr
     def choose(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        for batch in batches:
+        # a thousand rows at a time, to keep the arrays of hashes small
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             lists = batch.column("shingles")
             sizes = lists.value_lengths().to_numpy(zero_copy_only=False)
             tokens = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
