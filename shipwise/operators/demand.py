@@ -118,9 +118,6 @@ def heavy_hitter_skus(wh: Warehouse, min_share: float = 0.01) -> DataFrame:
     )
 
 
-# Largest product numbering shipped whole to every task (about 16 bytes a row).
-BROADCAST_ITEMS = 2_000_000
-
 _PAIR_SCHEMA = T.StructType([
     T.StructField("pair", T.LongType()),
     T.StructField("shipments", T.LongType()),
@@ -171,10 +168,8 @@ def frequent_sku_pairs(wh: Warehouse, min_share: float = 0.002, min_count: int =
     n_items = indexed.count()
     if n_items < 2:
         return baskets.sparkSession.createDataFrame([], "sku_a bigint, sku_b bigint, shipments bigint")
-    # the numbering is shipped to every task only while it is small enough
-    numbering = F.broadcast(indexed) if n_items <= BROADCAST_ITEMS else indexed
     per_basket = (
-        baskets.join(numbering, "sku")
+        baskets.join(indexed, "sku")
         .groupBy("shipment_id").agg(F.collect_list("item").alias("items"))
         .where(F.size("items") >= 2)
         .select("items")
@@ -188,8 +183,8 @@ def frequent_sku_pairs(wh: Warehouse, min_share: float = 0.002, min_count: int =
     return (
         pairs.select((F.col("pair") / n_items).cast("long").alias("_a"), (F.col("pair") % n_items).alias("_b"),
                      F.col("shipments").cast("long").alias("shipments"))
-        .join(F.broadcast(a) if n_items <= BROADCAST_ITEMS else a, "_a")
-        .join(F.broadcast(b) if n_items <= BROADCAST_ITEMS else b, "_b")
+        .join(a, "_a")
+        .join(b, "_b")
         .select("sku_a", "sku_b", "shipments")
     )
 

@@ -84,9 +84,9 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     # lines and stock of every shipment flagged into the queue: both are exact per
     # shipment and per product, and neither depends on the clock, so reports for
     # several clocks in one plan share them
-    lines = wh.derived(("report_lines", cfg.queue_id), lambda: shipment_lines(wh, lines=flagged_lines))
+    lines = wh.derived(("report_lines", cfg.at(None)), lambda: shipment_lines(wh, lines=flagged_lines))
     stock = wh.derived(
-        ("report_stock", cfg.queue_id, cfg.sites, cfg.dock_buckets),
+        ("report_stock", cfg.at(None)),
         lambda: warehouse_inventory(wh, cfg, skus=flagged_lines.select("sku").distinct()),
     )
     return (

@@ -86,13 +86,15 @@ def distinct_lines(wh: Warehouse) -> DataFrame:
     return wh.derived("distinct_lines", lambda: wh.order_line.dropDuplicates(["order_sku_id"]))
 
 
+def _lines_among(wh: Warehouse, shipments: DataFrame) -> DataFrame:
+    """Distinct lines of the given shipments: the line table is cut before removing repeats."""
+    listed = wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
+    return listed.dropDuplicates(["order_sku_id"])
+
+
 def lines_of(wh: Warehouse, label: str, shipments: DataFrame) -> DataFrame:
-    """Distinct lines of the listed shipments: the line table is cut before removing repeats."""
-    return wh.derived(
-        ("lines_of", label),
-        lambda: wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
-        .dropDuplicates(["order_sku_id"]),
-    )
+    """As `_lines_among`, shared under `label`, which must tell the lists of shipments apart."""
+    return wh.derived(("lines_of", label), lambda: _lines_among(wh, shipments))
 
 
 def queue_lines(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
@@ -110,7 +112,7 @@ def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None,
     already cut to whole shipments.
     """
     if lines is None:
-        lines = distinct_lines(wh) if shipments is None else lines_of(wh, "listed", shipments)
+        lines = distinct_lines(wh) if shipments is None else _lines_among(wh, shipments)
     lines = lines.select("order_sku_id", "shipment_id", "sku", "quantity")
     # distinct (shipment, sku) first: partial aggregation removes repeats map-side
     per_shipment = (

@@ -35,7 +35,7 @@ def fulfilment_report(spark: SparkSession, root: str, as_of: datetime | None = N
     out = out or sinks.table_for(spark, "fulfilment_report", root)
     sinks.write_dated(report.report_rows(wh, cfg), out, "report_date", cfg.as_of)
     written = sinks.read_dated(spark, out, "report_date", cfg.as_of).select(report.REPORT_COLUMNS)
-    return written.orderBy(F.col("expected_delivery_date").asc_nulls_last())
+    return written.orderBy(F.col("expected_delivery_date").asc_nulls_last(), "shipment_id", "sku")
 
 
 def fulfilment_report_frame(spark: SparkSession, root: str, as_of: datetime | None = None,
@@ -182,7 +182,7 @@ def report_snapshot_history(spark: SparkSession, root: str, last: datetime | Non
         )
         for c in clocks
     ]
-    sinks.write_partitions(reduce(DataFrame.unionByName, snapshots), out, "snapshot_date")
+    sinks.write_partitions(reduce(DataFrame.unionByName, snapshots), out, "snapshot_date", clocks)
     keys = [sinks.date_key(c) for c in clocks]
     written = spark.read.parquet(out).where(F.col("snapshot_date").cast("string").isin(keys))
     return written.select("snapshot_date", *report.REPORT_COLUMNS)

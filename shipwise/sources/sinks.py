@@ -2,15 +2,14 @@
 
 Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`,
 so every executor sees the same files and a lost executor loses nothing that a
-later stage needs. Dated outputs are partitioned by date and written with
-dynamic partition overwrite: a rerun for a date replaces only that date, and
-the commit protocol publishes a partition only when its job commits.
+later stage needs. Dated outputs are partitioned by date: a rerun for a date
+replaces that date and no other, also when it finds no rows.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,19 +59,22 @@ def date_key(as_of: datetime | date) -> str:
 
 def write_dated(df: DataFrame, path: str, column: str, day: datetime | date,
                 fmt: str = "parquet") -> None:
-    """Write `df` as the partition `column=day` of the table at `path`, replacing only it."""
-    (
-        df.withColumn(column, F.lit(date_key(day)).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .format(fmt)
-        .save(path)
-    )
+    """Write `df` as the partition `column=day` of the table at `path`, replacing only it.
 
+    The date's own folder is overwritten, so a rerun that finds no rows leaves none.
+    """
+    df.write.mode("overwrite").format(fmt).save(f"{path}/{column}={date_key(day)}")
 
-def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
-    """Write `df` partitioned by `column`, replacing only the partitions present in `df`."""
+
+def write_partitions(df: DataFrame, path: str, column: str, days: Sequence[datetime | date],
+                     fmt: str = "parquet") -> None:
+    """Write `df`, partitioned by date `column`, in place of the given dates' partitions.
+
+    Dates without rows in `df` end up empty: every date is emptied before the rows are
+    written, so that no reader takes an old date for a new one.
+    """
+    for day in days:
+        write_dated(df.drop(column).limit(0), path, column, day, fmt)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -83,23 +85,10 @@ def write_partitions(df: DataFrame, path: str, column: str, fmt: str = "parquet"
 
 
 def read_dated(spark: SparkSession, path: str, column: str, day: datetime | date) -> DataFrame:
-    """One date partition of a dated table (pruned to that folder at the scan)."""
-    return spark.read.parquet(path).where(F.col(column) == F.lit(date_key(day)).cast("date"))
+    """One date of a dated table, read from its own folder."""
+    return spark.read.parquet(f"{path}/{column}={date_key(day)}")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the whole table at `path` with `df`."""
     df.write.mode("overwrite").format(fmt).save(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a committed table exists at `path` (its _SUCCESS marker is present)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def local_path(path: str) -> str:
-    """Strip a file: scheme, for messages."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

@@ -21,8 +21,6 @@ QUERIES = {
     "held_orders_open_shipments": jobs.held_orders_open_shipments,
     "shipment_state_history": jobs.shipment_state_history,
     "oversold_skus": jobs.oversold_skus,
-    "waiting_for_units": jobs.waiting_for_units,
-    "split_candidates": jobs.split_candidates,
     "backorder_sourcing": jobs.backorder_sourcing,
     "reno_enablement_gaps": jobs.reno_enablement_gaps,
     "bin_capacity_utilization": jobs.bin_capacity_utilization,

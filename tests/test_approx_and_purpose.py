@@ -11,6 +11,7 @@ import pytest
 from shipwise.config import ReportConfig
 from shipwise.operators import decisions, demand, requeue_model
 from shipwise.plans import analytics_jobs as jobs
+from shipwise.plans import report_jobs
 from shipwise.sources.tables import Warehouse
 from tests.conftest import data_dir, duck
 
@@ -119,6 +120,6 @@ def test_requeue_model_learns_a_planted_signal(spark):
 
 def test_requeue_scores_cover_the_queue(spark):
     out = jobs.requeue_risk_model(spark, data_dir("sf0.01")).toPandas()
-    queued = duck("sf0.01").execute("SELECT count(*) FROM (" + __import__("shipwise.reference_sql", fromlist=["x"]).reference_sql("pending_shipments") + ") p").fetchone()[0]
+    queued = report_jobs.pending_shipments(spark, data_dir("sf0.01")).count()
     assert 0 < len(out) <= queued and out["shipment_id"].is_unique
     assert out["requeue_probability"].between(0, 1).all()

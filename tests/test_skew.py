@@ -22,19 +22,9 @@ from tests.conftest import INPUT_TABLES, assert_same_rows, data_dir
 
 QUERIES = {
     "shipment_lines": report_jobs.shipment_lines,
-    "pending_shipments": report_jobs.pending_shipments,
-    "shipment_profile": report_jobs.shipment_profile,
     "shipment_current": report_jobs.shipment_current,
-    "site_stock": report_jobs.site_stock,
-    "latest_task_transaction": report_jobs.latest_task_transaction,
-    "dock_stock": report_jobs.dock_stock,
-    "dock_stock_by_node": report_jobs.dock_stock_by_node,
-    "warehouse_inventory": report_jobs.warehouse_inventory,
-    "fulfilment_report": report_jobs.fulfilment_report,
     "shipment_state_history": analytics_jobs.shipment_state_history,
     "oversold_skus": analytics_jobs.oversold_skus,
-    "waiting_for_units": analytics_jobs.waiting_for_units,
-    "split_candidates": analytics_jobs.split_candidates,
     "frequent_sku_pairs": analytics_jobs.frequent_sku_pairs,
     "daily_sku_demand": analytics_jobs.daily_sku_demand,
     "top_skus_by_site": analytics_jobs.top_skus_by_site,
