@@ -41,7 +41,7 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: in
     targets = [0.0] * len(sizes)
     left, weight = float(sum(sizes)), float(sum(weights))
     for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(max_repeats * sizes[i], left * weights[i] / weight if weight else 0.0)
+        targets[i] = min(float(max_repeats * sizes[i]), left * weights[i] / weight if weight else 0.0)
         left, weight = left - targets[i], weight - weights[i]
     return targets
 

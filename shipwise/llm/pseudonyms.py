@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 _PATTERNS = {
     "mail": r"[\w.+%-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "token": r"(?<![\w])[0-9A-Fa-f]{32,64}(?![\w])",
-    "card": r"(?<![\d.])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5}|\d{13,19})(?![\d])",
+    "card": r"(?<![\d.])(?:\d{4}(?P<four>[ -])\d{4}(?P=four)\d{4}(?P=four)\d{4}"
+            r"|\d{4}(?P<six>[ -])\d{6}(?P=six)\d{5}|\d{13,19})(?![\d])",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "day": r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\3\d{4})(?![\d-])",
+    "day": r"(?<![\d-])(?:\d{4}-\d\d-\d\d|\d\d(?P<part>[./])\d\d(?P=part)\d{4})(?![\d-])",
     "social": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _PATTERNS.items()))
