@@ -176,4 +176,7 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
 def keep_good(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `documents` whose text passes, with their columns as they came."""
-    return judge_quality(documents, rules).where("quality.kept").select("row.*")
+    judged = judge_quality(documents, rules)
+    # always true, and keeps Spark from writing the whole judgement out again inside the filter
+    once = F.rand(0) >= 0
+    return judged.select("row", (F.col("quality.kept") & once).alias("kept")).where("kept").select("row.*")
