@@ -177,6 +177,8 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 def keep_good(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of `documents` whose text passes, with their columns as they came."""
     judged = judge_quality(documents, rules)
-    # always true, and keeps Spark from writing the whole judgement out again inside the filter
-    once = F.rand(0) >= 0
-    return judged.select("row", (F.col("quality.kept") & once).alias("kept")).where("kept").select("row.*")
+    # A filter would make Spark derive constraints from every measure, which takes it minutes.
+    # Rows are dropped by expanding an empty list instead; the random part, always true,
+    # keeps Spark from putting a filter there itself.
+    kept = F.col("quality.kept") & (F.rand(0) >= 0)
+    return judged.select(F.inline(F.when(kept, F.array("row"))))
