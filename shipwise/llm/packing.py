@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwise.functions.lineage import cut
 from shipwise.llm.ranks import placed_within
 
 BINS = 128
@@ -139,7 +140,8 @@ def pack(pieces: DataFrame, window: int = 2048) -> DataFrame:
     """
     width = window // BINS
     binned = pieces.withColumn("bin", F.expr(f"CAST((length + {width - 1}) div {width} AS INT)"))
-    ranked = placed_within(binned, "bin", ["doc_id", "start"]).drop("total")
+    # Spark reads rows twice to sort them in ranges; texts are split into tokens once
+    ranked = placed_within(cut(binned), "bin", ["doc_id", "start"]).drop("total")
     counts = dict(ranked.groupBy("bin").count().collect())  # at most 128 rows
     openings, sequences, seen = [], 0, [0] * (BINS + 1)
     for way, times in packing_plan([counts.get(i + 1, 0) for i in range(BINS)]):
