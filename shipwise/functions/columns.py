@@ -43,11 +43,15 @@ def clock_time_text(ts: Column) -> Column:
     The source report formats with a pattern whose middle field is the month,
     not the minutes (15:47:08 in March prints as 03:03:08 PM); the report keeps it.
     """
-    return F.date_format(ts, "hh:MM:ss a")
+    half = F.when(F.hour(ts) < 12, "AM").otherwise("PM")
+    text = F.format_string("%02d:%02d:%02d %s", (F.hour(ts) + 11) % 12 + 1, F.month(ts), F.second(ts), half)
+    return F.when(ts.isNotNull(), text)
 
 
 def elapsed_micros(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from `start` to `end`, whatever clock changes the session's zone has."""
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * F.lit(_MICROS_PER_SECOND)).cast("long")
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:
@@ -81,10 +85,10 @@ def is_move_task(move_work_types, end_location: str = "end_location",
 
 
 def all_equal(cols, value) -> Column:
-    """Every column equals `value`; a NULL fails."""
+    """For filters: every column equals `value`. A filter drops rows where one is NULL."""
     out = F.lit(True)
     for c in cols:
-        out = out & F.coalesce(F.col(c) == F.lit(value), F.lit(False))
+        out = out & (F.col(c) == F.lit(value))
     return out
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shipwise.config import ReportConfig
 from shipwise.functions.columns import all_equal, midnight_days_before, yes_no
 from shipwise.operators.shipments import (
-    distinct_lines,
     flagged_queue,
+    lines_among,
     pending_shipments,
     queue_lines,
     queue_state,
@@ -45,8 +45,7 @@ def eligible_lines(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame | None
     """
     products = wh.sku.where(all_equal(["is_bits", "is_drop_ship"], 0)).select("sku", "reno_enable")
     if shipments is None:
-        population = recent_open_shipments(wh, cfg)
-        lines = distinct_lines(wh).join(population, "shipment_id", "left_semi")
+        lines = lines_among(wh, recent_open_shipments(wh, cfg))
     else:
         population = recent_open_shipments(wh, cfg, within_queue=within_queue).join(
             shipments.select("shipment_id"), "shipment_id", "left_semi")

@@ -7,15 +7,17 @@ to staff; these operators make them from the same figures.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.config import SITE_LABELS, ReportConfig
 from shipwise.functions.columns import all_equal
+from shipwise.functions.running import global_running_sum
 from shipwise.operators.coverage import eligible_lines
 from shipwise.operators.docks import dock_stock
-from shipwise.operators.shipments import distinct_lines, pending_shipments, shipment_current, shipment_lines
+from shipwise.operators.shipments import lines_among, pending_shipments, shipment_current, shipment_lines
 from shipwise.operators.stock import available_units, site_stock
 from shipwise.sources.tables import Warehouse
 
@@ -30,8 +32,7 @@ def open_shipments(wh: Warehouse) -> DataFrame:
 def oversold_skus(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     """Products whose units on open shipments exceed the units held at the sites."""
     demand = (
-        distinct_lines(wh).where(F.col("quantity").isNotNull())
-        .join(open_shipments(wh).select("shipment_id"), "shipment_id", "left_semi")
+        lines_among(wh, open_shipments(wh)).where(F.col("quantity").isNotNull())
         .groupBy("sku").agg(F.sum("quantity").alias("open_units"))
     )
     sites = site_stock(wh, cfg).select("sku", available_units(cfg).alias("available_units"))
@@ -71,7 +72,7 @@ def waiting_for_units(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
 def shipment_demand(wh: Warehouse, shipments: DataFrame) -> DataFrame:
     """Units needed per (shipment, SKU) over the listed shipments, NULL quantities as 0."""
     return (
-        distinct_lines(wh).join(shipments.select("shipment_id"), "shipment_id", "left_semi")
+        lines_among(wh, shipments)
         .groupBy("shipment_id", "sku")
         .agg(F.sum(F.coalesce("quantity", F.lit(0))).cast("long").alias("units_needed"))
     )
@@ -105,6 +106,60 @@ def split_candidates(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     ).where(F.col("_all_supplied") & (F.col("best_single_site_skus") < F.col("sku_count"))).drop("_all_supplied")
 
 
+def split_plan(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """The site that should send each product of a shipment to be split, with as few sites as possible.
+
+    Every combination of sites is tried on every shipment, the smallest first (15 for four
+    sites), and the first that supplies all its products is taken. Shipments that one site
+    can send whole, or that all sites together can't, have no plan.
+    """
+    sites = cfg.site_names
+    ways = [way for n in range(1, len(sites) + 1) for way in combinations(sites, n)]
+    supply = site_supply(wh, cfg, shipment_demand(wh, pending_shipment_ids(wh, cfg)))
+
+    def supplies_all(way: tuple[str, ...]) -> F.Column:
+        return F.bool_and(reduce(lambda a, b: a | b, [F.col(f"{n}_ok") for n in way]))
+
+    best = F.coalesce(*[F.when(supplies_all(way), F.lit(i)) for i, way in enumerate(ways)])
+    plans = supply.groupBy("shipment_id").agg(best.alias("_way")).where(F.col("_way") >= len(sites))
+    used = F.get(F.array(*[F.array(*map(F.lit, way)) for way in ways]), F.col("_way"))
+    sender = F.coalesce(*[
+        F.when(F.col(f"{n}_ok") & F.array_contains(used, n), F.lit(SITE_LABELS.get(n, n))) for n in sites
+    ])
+    return supply.join(plans, "shipment_id").select(
+        "shipment_id", "sku", F.col("units_needed").alias("units"), sender.alias("site"),
+        F.size(used).alias("sites_used"))
+
+
+def stock_allocation(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Each product's site stock shared out between the pending queue shipments that need it.
+
+    Shipments are served by their earliest promised delivery, those without a promise
+    last, then by id. A running total of the units needed before each shipment tells what
+    is left for it; the total is taken in ranges, so a product on most shipments is no
+    burden to one task. `shipment_covered` tells whether all products of a shipment are.
+    """
+    shipments = pending_shipment_ids(wh, cfg)
+    units = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))
+    needs = lines_among(wh, shipments).groupBy("shipment_id", "sku").agg(
+        F.sum(units).cast("long").alias("units_needed"))
+    due = wh.proship_shipment_lookup.join(shipments, "shipment_id", "left_semi").groupBy("shipment_id").agg(
+        F.min("expected_delivery_date").alias("_due"))
+    order = [F.col("sku").asc(), F.col("_due").asc_nulls_last(), F.col("shipment_id").asc()]
+    queued = global_running_sum(needs.join(due, "shipment_id", "left"), order, "units_needed", "_through")
+    before = F.col("_through") - F.col("units_needed")
+    starts = queued.groupBy("sku").agg(F.min(before).alias("_start"))
+    supply = site_stock(wh, cfg).select("sku", F.greatest(available_units(cfg), F.lit(0)).alias("_supply"))
+    left = F.coalesce("_supply", F.lit(0)) - (before - F.col("_start"))
+    shared = queued.join(starts, "sku").join(supply, "sku", "left").select(
+        "shipment_id", "sku", "units_needed",
+        F.greatest(F.least(F.col("units_needed"), left), F.lit(0)).cast("long").alias("units_allocated"))
+    covered = shared.groupBy("shipment_id").agg(
+        F.bool_and(F.col("units_allocated") == F.col("units_needed")).alias("shipment_covered"))
+    return shared.join(covered, "shipment_id").select(
+        "shipment_id", "sku", "units_needed", "units_allocated", "shipment_covered")
+
+
 def backorder_sourcing(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     """For each back-ordered open shipment line, the sites holding enough units to supply it."""
     backordered = open_shipments(wh).where(F.col("is_backorder") == 1).select("shipment_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,20 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shipwise.config import ReportConfig
-from shipwise.functions.columns import clock
+from shipwise.functions.columns import clock, elapsed_micros, elapsed_seconds
 from shipwise.functions.lineage import cut
 from shipwise.functions.running import global_running_sum
-from shipwise.operators.shipments import distinct_lines
+from shipwise.operators.shipments import distinct_lines, lines_among
 from shipwise.operators.stock import available_units, site_stock
 from shipwise.sources.tables import Warehouse
 
 
 def lines_between(wh: Warehouse, cfg: ReportConfig, days: int) -> DataFrame:
-    """Distinct lines created in [as_of - days, as_of)."""
-    return distinct_lines(wh).where(
+    """Distinct lines created in [as_of - days, as_of).
+
+    Repeated rows are copies, so the dates cut the scan before repeats are removed.
+    """
+    return wh.order_line.where(
         (F.col("created_at") >= clock(cfg.as_of - timedelta(days=days)))
         & (F.col("created_at") < clock(cfg.as_of))
-    )
+    ).dropDuplicates(["order_sku_id"])
 
 
 def daily_sku_demand(wh: Warehouse) -> DataFrame:
@@ -95,7 +98,7 @@ def approx_queue_age_quantiles(wh: Warehouse, cfg: ReportConfig, accuracy: int =
         .select("work_type_id", "shipment_id").distinct()
         .join(open_unexported(wh).where(F.col("authorized").isNotNull()), "shipment_id")
         .select("work_type_id",
-                (F.timestamp_diff("MICROSECOND", F.col("authorized"), clock(cfg.as_of)) / F.lit(86400e6)).alias("age"))
+                (elapsed_micros(F.col("authorized"), clock(cfg.as_of)) / F.lit(86400e6)).alias("age"))
     )
     q = F.percentile_approx("age", [0.5, 0.9, 0.99], accuracy)
     return ages.groupBy("work_type_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
@@ -189,23 +192,52 @@ def frequent_sku_pairs(wh: Warehouse, min_share: float = 0.002, min_count: int =
     )
 
 
-def weekly_units(wh: Warehouse, cfg: ReportConfig, weeks: int) -> DataFrame:
-    """Units per product per week over the `weeks` full weeks before the clock (missing weeks as 0)."""
-    start = cfg.as_of - timedelta(days=7 * weeks)
-    lines = distinct_lines(wh).where(
-        (F.col("created_at") >= clock(start)) & (F.col("created_at") < clock(cfg.as_of))
-    ).select(
-        "sku",
-        F.floor(F.timestamp_diff("SECOND", clock(start), F.col("created_at")) / F.lit(7 * 86400)).cast("int").alias("week"),
-        F.coalesce("quantity", F.lit(0)).alias("quantity"),
+def weekly_units(lines: DataFrame, start: datetime, weeks: int) -> DataFrame:
+    """Per product of `lines`: units in each of the `weeks` weeks from `start`, and its first line's time.
+
+    `weekly` holds one number for each week, 0 without lines. Lines before `start` count
+    for `first_line` only.
+    """
+    rows = lines.select(
+        "sku", "created_at", F.coalesce("quantity", F.lit(0)).alias("quantity"),
+        F.greatest(F.floor(elapsed_seconds(clock(start), F.col("created_at")) / F.lit(7 * 86400)), F.lit(-1))
+        .cast("int").alias("week"),
+    )
+    per_week = rows.groupBy("sku", "week").agg(F.sum("quantity").alias("units"), F.min("created_at").alias("first"))
+    # a product has one row a week at most
+    per_sku = per_week.groupBy("sku").agg(
+        F.min("first").alias("first_line"), F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("_m"))
+    units = F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)),
+                        lambda w: F.coalesce(F.col("_m")[w], F.lit(0)).cast("double"))
+    return per_sku.select("sku", "first_line", units.alias("weekly"))
+
+
+def smoothed(series: F.Column, alpha: float) -> F.Column:
+    """Exponential smoothing of an array, oldest first, which starts from its first number."""
+    return F.aggregate(
+        F.slice(series, F.lit(2), F.size(series)), F.get(series, F.lit(0)),
+        lambda level, x: F.lit(alpha) * x + F.lit(1 - alpha) * level,
     )
-    per_week = lines.groupBy("sku", "week").agg(F.sum("quantity").alias("units"))
-    # one array of `weeks` slots per product, filled from its weekly sums
-    return per_week.groupBy("sku").agg(
-        F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("_m")
-    ).select(
-        "sku",
-        F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), lambda w: F.coalesce(F.col("_m")[w], F.lit(0)).cast("double")).alias("weekly"),
+
+
+def demand_forecast_backtest(wh: Warehouse, first_week: datetime, tests: int = 8, weeks: int = 8,
+                             alpha: float = 0.3) -> DataFrame:
+    """The demand forecast on past weeks it hasn't seen, beside repeating the week before.
+
+    One row per tested week and product ordered before that week. Each forecast reads the
+    `weeks` weeks before its own, so later lines can't change it.
+    """
+    end = first_week + timedelta(days=7 * tests)
+    lines = wh.order_line.where(F.col("created_at") < clock(end)).dropDuplicates(["order_sku_id"])
+    series = weekly_units(lines, first_week - timedelta(days=7 * weeks), weeks + tests)
+    rows = series.select("*", F.explode(F.sequence(F.lit(0), F.lit(tests - 1))).alias("_t"))
+    rows = rows.withColumn("week_start", F.date_add(F.lit(first_week.date()), F.col("_t") * 7))
+    past = F.slice("weekly", F.col("_t") + 1, F.lit(weeks))
+    return rows.where(F.col("first_line") < F.col("week_start").cast("timestamp_ntz")).select(
+        "week_start", "sku",
+        F.get("weekly", F.col("_t") + weeks).cast("long").alias("actual_units"),
+        F.get("weekly", F.col("_t") + weeks - 1).cast("long").alias("last_week_units"),
+        F.greatest(smoothed(past, alpha), F.lit(0.0)).alias("forecast_units"),
     )
 
 
@@ -220,15 +252,11 @@ def sku_demand_forecast(wh: Warehouse, cfg: ReportConfig, weeks: int = 8, alpha:
     """
     from shipwise.operators.decisions import open_shipments
 
-    series = weekly_units(wh, cfg, weeks)
-    level = F.aggregate(
-        F.slice("weekly", 2, weeks - 1), F.col("weekly")[0],
-        lambda acc, x: F.lit(alpha) * x + F.lit(1 - alpha) * acc,
-    )
-    forecast = series.select("sku", level.alias("forecast_units"), F.col("weekly")[weeks - 1].alias("last_week_units"))
+    series = weekly_units(lines_between(wh, cfg, 7 * weeks), cfg.as_of - timedelta(days=7 * weeks), weeks)
+    forecast = series.select("sku", F.greatest(smoothed(F.col("weekly"), alpha), F.lit(0.0)).alias("forecast_units"),
+                             F.get("weekly", F.lit(weeks - 1)).alias("last_week_units"))
     backordered = (
-        distinct_lines(wh)
-        .join(open_shipments(wh).where(F.col("is_backorder") == 1).select("shipment_id"), "shipment_id", "left_semi")
+        lines_among(wh, open_shipments(wh).where(F.col("is_backorder") == 1))
         .groupBy("sku").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("backorder_units"))
     )
     sites = site_stock(wh, cfg)
@@ -248,6 +276,6 @@ def sku_demand_forecast(wh: Warehouse, cfg: ReportConfig, weeks: int = 8, alpha:
         "*",
         need.alias("units_needed"),
         F.filter(
-            F.array(*[F.when(F.col(n) >= need, F.lit(n)) for n in cfg.site_names]), lambda x: x.isNotNull()
+            F.array(*[F.when((F.col(n) >= need) & (F.col(n) > 0), F.lit(n)) for n in cfg.site_names]), lambda x: x.isNotNull()
         ).alias("sites_covering"),
     )

@@ -62,11 +62,12 @@ def dock_pallets(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         .join(under_pallet_dock, "id", "left_semi")
         .select("sku", "container_key", "quantity")
     )
-    tasks = live_move_tasks(wh, cfg).select("container_key", "sku")
+    # a stock row counts once per task, so tasks are counted before they meet the stock
+    tasks = live_move_tasks(wh, cfg).groupBy("container_key", "sku").agg(F.count(F.lit(1)).alias("tasks"))
     return (
         stock.join(tasks, ["container_key", "sku"])
         .groupBy("sku")
-        .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("pallet_count"))
+        .agg(F.sum(F.col("quantity") * F.col("tasks")).alias("units"), F.sum("tasks").alias("pallet_count"))
     )
 
 
@@ -105,13 +106,13 @@ def pick_weight(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None)
 
 
 def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
-    """One row per moving stock row, storage unit and qualifying task, before repetition.
+    """One row per moving stock row and storage unit, with its number of qualifying tasks.
 
     Stock rows are dock-type, positive, below the virtual-SKU bound and in the
     product master; each storage unit holding them (with a parent outside the
     excluded nodes) names the dock through its parent; each live move task on
     the same (container, SKU) counts if its latest transaction was completed by
-    known staff.
+    known staff. Tasks are counted before they meet the stock.
     """
     stock = (
         _among(wh.inventory_summary, skus).where(
@@ -134,7 +135,7 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
     tasks = (
         live_move_tasks(wh, cfg)
         .join(completed_by_staff, "task_id", "left_semi")
-        .select("container_key", "sku")
+        .groupBy("container_key", "sku").agg(F.count(F.lit(1)).alias("tasks"))
     )
     return (
         stock.join(tasks, ["container_key", "sku"])
@@ -145,6 +146,8 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
             F.col("parent_id").alias("dock_id"),
             "sku",
             F.col("quantity").alias("units"),
+            "tasks",
+            F.col("id").alias("stock_id"),
         )
     )
 
@@ -152,10 +155,27 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
 def weighted_moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
     """Moving stock with its repetition factor as a column instead of repeated rows."""
     return moving_stock(wh, cfg, skus).join(pick_weight(wh, cfg, skus), "sku", "left").select(
-        "dock", "dock_id", "sku", "units", F.coalesce("weight", F.lit(1)).cast("long").alias("weight")
+        "dock", "dock_id", "sku", "units",
+        (F.coalesce("weight", F.lit(1)) * F.col("tasks")).cast("long").alias("weight")
     )
 
 
+def dock_units(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Real moving units per SKU in the configured dock buckets, zero-filled.
+
+    `dock_stock` repeats units by pick bins and tasks, as the source report does. Here a
+    stock row counts once in a bucket, however many storage units or tasks lead to it.
+    """
+    bucket_of = F.create_map(*[
+        x for bucket, names in cfg.dock_buckets for name in names for x in (F.lit(name), F.lit(bucket))
+    ])
+    rows = moving_stock(wh, cfg).select("stock_id", "sku", "units", bucket_of[F.col("dock")].alias("bucket")).distinct()
+    return rows.groupBy("sku").agg(*[
+        F.coalesce(F.sum(F.when(F.col("bucket") == bucket, F.col("units"))), F.lit(0)).cast("long").alias(bucket)
+        for bucket in cfg.bucket_names
+    ])
+
+
 def dock_movements(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     """Stock in motion labelled with its dock, repeated as the source report repeats it.
 

@@ -99,7 +99,8 @@ def tasks_without_transactions(wh: Warehouse) -> DataFrame:
 
 def dock_dwell(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     """Moving units per dock node and the age of the oldest live move on each dock."""
-    tasks = live_move_tasks(wh, cfg).select("container_key", "sku", "started_date")
+    # one row per container and product: only the earliest start matters
+    tasks = live_move_tasks(wh, cfg).groupBy("container_key", "sku").agg(F.min("started_date").alias("started_date"))
     moving = (
         wh.inventory_summary.where(
             (F.col("location_type_id") == cfg.dock_location_type) & (F.col("quantity") > 0)
@@ -141,17 +142,16 @@ def location_type_stock(wh: Warehouse) -> DataFrame:
 def container_sku_mix(wh: Warehouse) -> DataFrame:
     """Containers holding more than one product."""
     rows = wh.inventory_summary.where(F.col("container_key").isNotNull() & F.col("sku").isNotNull())
-    per_sku = rows.groupBy("container_key", "sku").agg(
-        F.sum("quantity").alias("units"), F.collect_set("location_type_id").alias("types")
+    per_sku = rows.groupBy("container_key", "sku").agg(F.sum("quantity").alias("units"))
+    types = rows.select("container_key", "location_type_id").distinct().groupBy("container_key").agg(
+        F.count("location_type_id").alias("location_types")
     )
     return (
         per_sku.groupBy("container_key")
-        .agg(
-            F.count(F.lit(1)).alias("skus"),
-            F.sum("units").alias("units"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("types")))).cast("long").alias("location_types"),
-        )
+        .agg(F.count(F.lit(1)).alias("skus"), F.sum("units").alias("units"))
         .where(F.col("skus") >= 2)
+        .join(types, "container_key")
+        .select("container_key", "skus", "units", "location_types")
     )
 
 

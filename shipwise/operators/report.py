@@ -98,8 +98,11 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
 
 
 def fulfilment_report(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    """The report, ordered by the delivery-date text ascending with NULLs last."""
-    return report_rows(wh, cfg).orderBy(F.col("expected_delivery_date").asc_nulls_last())
+    """The report, ordered by the delivery-date text ascending with NULLs last.
+
+    Shipment and product follow in the order, so the rows of one date can be sorted in many tasks.
+    """
+    return report_rows(wh, cfg).orderBy(F.col("expected_delivery_date").asc_nulls_last(), "shipment_id", "sku")
 
 
 def labelled(report: DataFrame) -> DataFrame:

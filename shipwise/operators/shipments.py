@@ -38,19 +38,15 @@ def latest_versions(changes: DataFrame, key: str, version: str,
                     columns: Sequence[str] | None = None) -> DataFrame:
     """The row with the greatest `version` per `key`, from a change feed.
 
-    Rows equal in (key, version) are copies, so the greatest struct led by the
-    version is that row. This is an aggregate, not a window: every map task
-    combines its own rows per key before the shuffle, so a key with a huge
-    number of changes sends one row per task, not all of its history.
+    Rows equal in (key, version) are copies, so each column's value at the greatest
+    version comes from that row, and columns a caller drops are never read. This is
+    an aggregate, not a window: every map task combines its own rows per key before
+    the shuffle, so a key with a huge number of changes sends one row per task, not
+    all of its history.
     """
     cols = [c for c in (columns or changes.columns) if c not in (key, version)]
-    best = F.max(F.struct(F.col(version).alias(version), *[F.col(c) for c in cols]))
-    return (
-        changes.groupBy(key)
-        .agg(best.alias("_latest"))
-        .select(key, *[F.col(f"_latest.{c}").alias(c) for c in cols],
-                F.col(f"_latest.{version}").alias(version))
-    )
+    return changes.groupBy(key).agg(
+        *[F.max_by(c, version).alias(c) for c in cols], F.max(version).alias(version))
 
 
 def shipment_current(wh: Warehouse, columns: Sequence[str] | None = None,
@@ -86,15 +82,15 @@ def distinct_lines(wh: Warehouse) -> DataFrame:
     return wh.derived("distinct_lines", lambda: wh.order_line.dropDuplicates(["order_sku_id"]))
 
 
-def _lines_among(wh: Warehouse, shipments: DataFrame) -> DataFrame:
+def lines_among(wh: Warehouse, shipments: DataFrame) -> DataFrame:
     """Distinct lines of the given shipments: the line table is cut before removing repeats."""
     listed = wh.order_line.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
     return listed.dropDuplicates(["order_sku_id"])
 
 
 def lines_of(wh: Warehouse, label: str, shipments: DataFrame) -> DataFrame:
-    """As `_lines_among`, shared under `label`, which must tell the lists of shipments apart."""
-    return wh.derived(("lines_of", label), lambda: _lines_among(wh, shipments))
+    """As `lines_among`, shared under `label`, which must tell the lists of shipments apart."""
+    return wh.derived(("lines_of", label), lambda: lines_among(wh, shipments))
 
 
 def queue_lines(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
@@ -112,7 +108,7 @@ def shipment_lines(wh: Warehouse, shipments: DataFrame | None = None,
     already cut to whole shipments.
     """
     if lines is None:
-        lines = distinct_lines(wh) if shipments is None else _lines_among(wh, shipments)
+        lines = distinct_lines(wh) if shipments is None else lines_among(wh, shipments)
     lines = lines.select("order_sku_id", "shipment_id", "sku", "quantity")
     # distinct (shipment, sku) first: partial aggregation removes repeats map-side
     per_shipment = (
@@ -186,29 +182,32 @@ def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         all_equal(["is_cancelled", "is_hold", "is_temp_hold"], 0)
         & (F.col("date_created") > days_before(cfg.as_of, cfg.order_lookback_days))
     ).select("order_id")
+    # flags and promises lose their repeats before they meet, so a shipment with many of
+    # both makes no more pairs than it has rows in the queue
     flags = wh.exporting_flags.where(F.col("work_type_id") == F.lit(cfg.queue_id)).select(
         "shipment_id", "priority_code", "work_type", "is_gb"
-    )
-    promises = wh.proship_shipment_lookup.select(
-        "shipment_id", "requested_ship_method", "expected_delivery_date",
-        "expected_send_date", "expected_days_in_transit",
-    )
-    paired = (
-        flags.join(open_state, "shipment_id")
-        .join(promises, "shipment_id")
-        .join(orders, "order_id")
-    )
-    return paired.select(
-        "shipment_id",
-        "priority_code",
-        "work_type",
-        "requested_ship_method",
+    ).distinct()
+    promises = wh.proship_shipment_lookup.join(queue_flagged_ids(wh, cfg), "shipment_id", "left_semi").select(
+        "shipment_id", "requested_ship_method",
         date_text(F.col("expected_delivery_date")).alias("expected_delivery_date"),
         date_text(F.col("expected_send_date")).alias("expected_send_date"),
         "expected_days_in_transit",
-        *authorized_clock_columns(cfg),
-        "is_gb",
     ).distinct()
+    return (
+        flags.join(open_state.join(orders, "order_id", "left_semi"), "shipment_id")
+        .join(promises, "shipment_id")
+        .select(
+            "shipment_id",
+            "priority_code",
+            "work_type",
+            "requested_ship_method",
+            "expected_delivery_date",
+            "expected_send_date",
+            "expected_days_in_transit",
+            *authorized_clock_columns(cfg),
+            "is_gb",
+        )
+    )
 
 
 def open_requeues(wh: Warehouse) -> DataFrame:

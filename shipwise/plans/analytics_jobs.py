@@ -89,6 +89,14 @@ def split_candidates(spark: SparkSession, root: str, as_of: datetime | None = No
     return decisions.split_candidates(_wh(spark, root), _cfg(as_of))
 
 
+def split_plan(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return decisions.split_plan(_wh(spark, root), _cfg(as_of))
+
+
+def stock_allocation(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return decisions.stock_allocation(_wh(spark, root), _cfg(as_of))
+
+
 def backorder_sourcing(spark: SparkSession, root: str) -> DataFrame:
     return decisions.backorder_sourcing(_wh(spark, root), _cfg(None))
 
@@ -185,6 +193,10 @@ def sku_demand_forecast(spark: SparkSession, root: str, as_of: datetime | None =
     return demand.sku_demand_forecast(_wh(spark, root), _cfg(as_of))
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str, first_week: datetime = datetime(2025, 8, 30)) -> DataFrame:
+    return demand.demand_forecast_backtest(_wh(spark, root), first_week)
+
+
 # storage tree
 
 def storage_unit_lineage(spark: SparkSession, root: str) -> DataFrame:

@@ -147,6 +147,11 @@ def dock_stock(spark: SparkSession, root: str) -> DataFrame:
     return docks.dock_stock(wh, cfg)
 
 
+def dock_units(spark: SparkSession, root: str) -> DataFrame:
+    wh, cfg = _setup(spark, root)
+    return docks.dock_units(wh, cfg)
+
+
 def warehouse_inventory(spark: SparkSession, root: str, as_of: datetime | None = None,
                         out: str | None = None) -> DataFrame:
     """Write the per-SKU stock position for the as_of date and return it."""
