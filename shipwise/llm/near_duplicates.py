@@ -4,9 +4,10 @@ Documents of equal shingle sets are joined first and go on as one set. Each run
 the sets into a tree: a set follows those of its shingles whose hash, mixed with the path
 so far, falls below 1 / (0.8 x its size), so that two sets of similarity 0.8 share a path
 on average, while others soon part. Small buckets are compared by brute force, larger
-ones are split again by further shingles. Runs with other hashes are added until a pair at
-the threshold is found with the target probability. A bucket that won't split (thousands
-of near copies) is compared in pairs of blocks, so no task holds it whole.
+ones are first parted by their rarer shingles, which loses no link. Runs with other hashes
+are added until a pair at the threshold is found with the target probability. A bucket that
+won't part (thousands of near copies) is compared in pairs of blocks, so no task holds it
+whole.
 """
 
 from __future__ import annotations
@@ -204,17 +205,46 @@ def _counted(rows: DataFrame) -> DataFrame:
     return cut(rows.join(sizes.select("path", "members"), "path"))
 
 
+def _parted(large: DataFrame, sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
+    """Large buckets that are best compared whole, and the parts of the others.
+
+    The shingles of a bucket are put in one order, common ones last. Two sets at the
+    threshold differ in so few that they share one of their first, so a set goes to the
+    parts of those only and no link is lost. Near copies share these as well: where the
+    parts would take as much work as the bucket, it stays whole.
+    """
+    slices = F.ceil(F.col("members") / settings.block).cast("int")
+    rows = large.join(sets.select("id", "shingles"), "id").withColumn(
+        "slice", F.pmod(F.xxhash64("id"), slices).cast("int"))
+    # one slice tells well enough what is common; links are found in any order
+    common = (
+        rows.where("slice = 0").select("path", "members", F.explode("shingles").alias("shingle"))
+        .groupBy("path", "members", "shingle").agg(F.count("*").alias("n")).where(F.col("n") > settings.block // 100)
+        .groupBy("path", "members").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+        .select("path", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+                F.col("common.shingle").alias("common"))
+    )
+    last = F.coalesce("common", F.array().cast("array<int>"))
+    ordered = F.concat(F.sort_array(F.array_except("shingles", last)), F.array_intersect(last, F.col("shingles")))
+    first = F.floor((1 - settings.similarity) * F.size("shingles") + 1e-3).cast("int") + 1
+    found = cut(rows.join(common, ["path", "slice"], "left").select(
+        "id", "path", "members", F.explode(F.slice(ordered, F.lit(1), first)).alias("shingle")))
+    work = found.groupBy("path", "members", "shingle").agg(F.count("*").alias("n")).groupBy("path", "members").agg(
+        F.sum(F.when(F.col("n") > 1, F.col("n") * F.col("n")).otherwise(0)).alias("work"))
+    worth = cut(work.where(2 * F.col("work") < F.col("members") * F.col("members")).select("path"))
+    parts = found.join(worth, "path", "left_semi").select("id", F.xxhash64("path", "shingle").alias("path"))
+    return large.join(worth, "path", "left_anti"), _counted(parts)
+
+
 def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The small buckets, and the large ones split by further shingles as far as allowed."""
+    """The small buckets, and the large ones in parts where that saves work, else whole."""
     small = F.col("members") <= settings.small_bucket
     done, large = buckets.where(small), buckets.where(~small)
-    for depth in range(2, settings.max_depth + 1):
+    for _ in range(1, settings.max_depth):
         if large.isEmpty():
             break
-        deeper = large.select("id", "path").join(sets.select("id", "shingles"), "id")
-        found = follow_paths(deeper, settings.similarity, [1000 + depth])
-        found = _counted(found.select("id", F.explode("paths").alias("path")))
-        done, large = done.union(found.where(small)), found.where(~small)
+        whole, parts = _parted(large, sets, settings)
+        done, large = done.union(whole).union(parts.where(small)), parts.where(~small)
     return done.union(large).withColumnRenamed("path", "group")
 
 

@@ -69,6 +69,23 @@ def test_near_duplicates_match_brute_force(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.class_id for r in got} | {3})
 
 
+def test_groups_of_near_copies_above_the_bucket_size_stay_whole(spark):
+    rows = []
+    for group in range(12):
+        shared = _prose(50 + group, 104)
+        rows += [(100 * group + i, f"{shared} own{group}x{i} a b c d") for i in range(30)]
+    # all these pairs share a passage, so its buckets hold many unlike texts
+    passage = _prose(99, 40)
+    for pair in range(60):
+        text = f"{passage} {_prose(200 + pair, 60)}"
+        rows += [(5000 + 2 * pair, text), (5001 + 2 * pair, f"{text} more")]
+    settings = near_duplicates.JoinSettings(small_bucket=20, block=25)
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), settings)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in got.collect()}
+    assert all(found[i] == (i - i % 100, 29) for i, _ in rows if i < 5000)
+    assert sum(found[i] == (i - i % 2, 1) for i, _ in rows if i >= 5000) >= 118
+
+
 def test_packed_ids_make_up_each_text(documents):
     from tokenizers import Tokenizer
 
