@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -48,7 +49,10 @@ class WordEndTokenizer:
         import tiktoken
 
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            content = json.load(f)
+        vocabulary = content["model"]["vocab"]
+        self._added = {t["content"]: t["id"] for t in content["added_tokens"]}
+        self._markers = re.compile("(" + ("|".join(map(re.escape, self._added)) or "(?!)") + ")")
         # the file writes printable bytes as themselves and the others from 256 on
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         other = [b for b in range(256) if b not in plain]
@@ -109,7 +113,20 @@ class WordEndTokenizer:
         yield text
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The ids of each text, in order, as unsigned 32-bit numbers."""
+        """The ids of each text, in order, as unsigned 32-bit numbers.
+
+        Markers such as `<|endoftext|>` have ids of their own and part the text around them.
+        """
+        parted = [self._markers.split(text) for text in texts]
+        plain = self._plain([part for parts in parted for part in parts[::2]])
+        for parts in parted:
+            ids = [next(plain)]
+            for marker in parts[1::2]:
+                ids += [np.array([self._added[marker]], np.uint32), next(plain)]
+            yield np.concatenate(ids) if len(ids) > 1 else ids[0]
+
+    def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of texts without markers."""
         waiting: list[str] = []
         size = 0
         for text in texts:

@@ -86,9 +86,12 @@ def test_groups_of_near_copies_above_the_bucket_size_stay_whole(spark):
     assert sum(found[i] == (i - i % 2, 1) for i, _ in rows if i >= 5000) >= 118
 
 
-def test_packed_ids_make_up_each_text(documents):
+def test_packed_ids_make_up_each_text(documents, spark):
     from tokenizers import Tokenizer
 
+    marked = [(i, t, None, None, 0, 0, "") for i, t in enumerate([
+        "<|endoftext|>", "One<|startoftext|>it's <|endoftext|><|endoftext|>\nÉnd <|ENDOFTEXT|> <|endoftext"], 100)]
+    documents = documents.union(spark.createDataFrame(marked, SCHEMA))
     tokens = Tokenizer.from_file(tokenizer_file())
     pieces = packing.pack(packing.token_pieces(documents, tokenizer_file(), with_ids=True)).where("doc_id <> 3")
     texts, sequences = defaultdict(list), defaultdict(list)
@@ -96,7 +99,7 @@ def test_packed_ids_make_up_each_text(documents):
         texts[r.doc_id].append((r.start, r.ids))
         sequences[r.sequence_id].append((r.offset, r.length))
         assert r.ids_crc32 == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r.ids))
-    for doc_id, text, *_ in _rows():
+    for doc_id, text, *_ in [*_rows(), *marked]:
         if doc_id != 3:
             ids = [i for _, part in sorted(texts[doc_id]) for i in part]
             assert ids == [*tokens.encode(text or "", add_special_tokens=False).ids, 1]
