@@ -2,8 +2,8 @@
 
 How often a line occurs says little until it is set against the size of its site. Pages
 are grouped by site, each line's pages are divided by the pages of the site, and lines
-above a ratio are cut from every page of that site. A line that many sites share, each on
-few of its pages, stays.
+above a ratio are cut from every page of that site. Copies of a page count as one, or its own
+text would pass for boilerplate. A line that many sites share, each on few of its pages, stays.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.llm.text import BLANKS, whole_text
+from shipwise.functions.lineage import cut
+from shipwise.llm.text import BLANKS, whole_text, words
+
+#: Word triples that stand for a page's text when it is compared with others.
+MARKS = 16
 
 
 def _line_key(line: Column) -> Column:
@@ -22,28 +26,46 @@ def _has_words(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS)) != ""
 
 
+def line_carriers(documents: DataFrame, site: str = "source") -> DataFrame:
+    """Per site and line key, its `carriers` and the site's `pages`, where copies count once.
+
+    Equal texts are one page. Of the others, each page counts as 1 / n if n pages of its site
+    share two thirds of its text, so a group of near copies adds up to about one page, and
+    only lines amid different texts gather carriers. What pages share is told by the word
+    triples of least hash, which near copies have in common.
+    """
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_words), _line_key))
+    triples = F.transform("words", lambda w, i: F.xxhash64("site", w, F.get("words", i + 1), F.get("words", i + 2)))
+    texts = documents.select(F.col(site).alias("site"), whole_text().alias("text"))
+    pages = cut(texts.select("*", words(F.col("text")).alias("words")).select(
+        "site", F.xxhash64("site", "text").alias("page"), lines.alias("lines"),
+        F.slice(F.array_sort(F.array_distinct(triples)), 1, MARKS).alias("marks")).distinct())
+
+    marks = pages.select("page", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
+    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
+    alike = marks.join(shared, "mark").groupBy("page", "size").agg(
+        F.sort_array(F.collect_list("n"), asc=False).alias("n")).select(
+        "page", F.get("n", F.floor(F.col("size") * 2 / 3).cast("int")).alias("alike"))
+    weighed = cut(pages.join(alike, "page", "left").select(
+        "site", "lines", (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
+    totals = weighed.groupBy("site").agg(F.sum("weight").alias("pages"))
+    counts = weighed.select("site", "weight", F.explode("lines").alias("key")).groupBy("site", "key").agg(
+        F.sum("weight").alias("carriers"))
+    return counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site"))).select(
+        "c.site", "key", "carriers", "pages")
+
+
 def site_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.1,
                      min_pages: int = 5) -> DataFrame:
     """Per site, the keys of its boilerplate lines: columns `site` and `keys`.
 
-    A line counts once a page, however often it stands there. Lines are pre-counted in
-    every task, so a line that a third of all pages carry costs one row a task. The keys
-    of a site are few: lines on more than `max_ratio` of its pages number at most the
-    lines of an average page divided by `max_ratio`.
+    A line counts once a page, however often it stands there, and copies of a page count
+    once (see `line_carriers`). The keys of a site are few: they number at most the lines of
+    an average page divided by `max_ratio`.
     """
-    pages = documents.select(F.col(site).alias("site"), whole_text().alias("text"))
-    totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_words), _line_key))
-    counts = (
-        pages.select("site", F.explode(lines).alias("key"))
-        .groupBy("site", "key").agg(F.count("*").alias("carriers"))
-        .where(F.col("carriers") >= min_pages)
-    )
-    return (
-        counts.alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
-        .where(F.col("carriers") > max_ratio * F.col("pages"))
-        .groupBy("c.site").agg(F.collect_list("key").alias("keys"))
-    )
+    counts = line_carriers(documents, site)
+    often = (F.col("carriers") >= min_pages) & (F.col("carriers") >= max_ratio * F.col("pages"))
+    return counts.where(often).groupBy("site").agg(F.collect_list("key").alias("keys"))
 
 
 def drop_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.1,
@@ -53,8 +75,8 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", max_ratio: floa
     Lines are compared without the white space around them; blank lines never count and
     always stay. Documents without a site form a site of their own. A NULL text stays NULL,
     a text that is boilerplate throughout becomes empty, and a site with few pages keeps
-    every line that fewer than `min_pages` of them carry. Repeated rows are pages of their
-    own. Other columns may have any name.
+    every line that fewer than `min_pages` of them carry. Copies and near copies of a page
+    don't make its lines boilerplate. Other columns may have any name.
     """
     keys = site_boilerplate(documents, site, max_ratio, min_pages)
     rows = documents.select(F.struct("*").alias("row"), F.col(site).alias("own_site"))

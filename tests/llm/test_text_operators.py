@@ -158,6 +158,26 @@ def test_line_on_most_pages_of_a_site_goes(documents):
     assert line_dedup.without_boilerplate(documents).columns == documents.columns
 
 
+def _site_page(seed: int) -> list[str]:
+    return [_prose(1000 * seed + i, 12) for i in range(8)]
+
+
+def _dropped(spark, rows: list[tuple]) -> dict[int, int]:
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    return {r.doc_id: r.lines_dropped for r in cleaned.select("row.doc_id", "lines_dropped").collect()
+            if r.lines_dropped}
+
+
+def test_lines_of_copied_pages_stay(spark):
+    rows = [(i, "\n".join(_site_page(i)), "s") for i in range(300)]
+    rows += [(1000 + i, "\n".join(_site_page(500)), "s") for i in range(60)]
+    for i in range(60):
+        lines = _site_page(501)
+        lines[i % 8] += f" edited{i}"
+        rows.append((2000 + i, "\n".join(lines), "s"))
+    assert _dropped(spark, rows) == {}
+
+
 def test_fingerprints_see_shared_halves(documents):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(documents).where("doc_id <> 3").collect()}
     assert len(rows) == documents.count() - 2
