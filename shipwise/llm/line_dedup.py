@@ -55,20 +55,21 @@ def line_carriers(documents: DataFrame, site: str = "source") -> DataFrame:
         "c.site", "key", "carriers", "pages")
 
 
-def site_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.1,
+def site_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.02,
                      min_pages: int = 5) -> DataFrame:
     """Per site, the keys of its boilerplate lines: columns `site` and `keys`.
 
     A line counts once a page, however often it stands there, and copies of a page count
-    once (see `line_carriers`). The keys of a site are few: they number at most the lines of
-    an average page divided by `max_ratio`.
+    once (see `line_carriers`). In sites of 500 pages, short lines that repeat by chance are
+    on up to 1.6 % of the pages, so the ratio lies above. The keys of a site are few: they
+    number at most the lines of an average page divided by `max_ratio`.
     """
     counts = line_carriers(documents, site)
     often = (F.col("carriers") >= min_pages) & (F.col("carriers") >= max_ratio * F.col("pages"))
     return counts.where(often).groupBy("site").agg(F.collect_list("key").alias("keys"))
 
 
-def drop_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.1,
+def drop_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.02,
                      min_pages: int = 5) -> DataFrame:
     """Each row of `documents` as the struct `row`, its cleaned `text` and `lines_dropped`.
 
@@ -91,7 +92,7 @@ def drop_boilerplate(documents: DataFrame, site: str = "source", max_ratio: floa
     )
 
 
-def without_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.1,
+def without_boilerplate(documents: DataFrame, site: str = "source", max_ratio: float = 0.02,
                         min_pages: int = 5) -> DataFrame:
     """`documents` with site boilerplate cut from `text` and `n_chars` kept in step."""
     cleaned = drop_boilerplate(documents, site, max_ratio, min_pages)

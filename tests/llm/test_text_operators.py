@@ -178,6 +178,13 @@ def test_lines_of_copied_pages_stay(spark):
     assert _dropped(spark, rows) == {}
 
 
+def test_adverts_on_few_pages_of_a_site_go(spark):
+    # adverts on 2.3 and 5 % of the pages
+    rows = [(i, "\n".join([*_site_page(i), *["Buy now"] * (i < 7), *["Call us today"] * (20 <= i < 35)]), "s")
+            for i in range(300)]
+    assert _dropped(spark, rows) == {i: 1 for i in [*range(7), *range(20, 35)]}
+
+
 def test_fingerprints_see_shared_halves(documents):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(documents).where("doc_id <> 3").collect()}
     assert len(rows) == documents.count() - 2
