@@ -39,7 +39,7 @@ def line_carriers(documents: DataFrame, site: str = "source") -> DataFrame:
     texts = documents.select(F.col(site).alias("site"), whole_text().alias("text"))
     pages = cut(texts.select("*", words(F.col("text")).alias("words")).select(
         "site", F.xxhash64("site", "text").alias("page"), lines.alias("lines"),
-        F.slice(F.array_sort(F.array_distinct(triples)), 1, MARKS).alias("marks")).distinct())
+        F.slice(F.sort_array(F.array_distinct(triples)), 1, MARKS).alias("marks")).distinct())
 
     marks = pages.select("page", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
