@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.llm import (
-    fingerprints, line_dedup, mixing, near_duplicates, packing, pseudonyms, quality, sharding, toxicity,
+    fingerprints, line_dedup, mixing, near_duplicates, packing, phrases, pseudonyms, quality, repeats, sharding,
+    toxicity, whitening,
 )
 
 
@@ -72,3 +73,19 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without the boilerplate lines of its source."""
     cleaned = line_dedup.drop_boilerplate(_read(spark, root, "documents"))
     return cleaned.select("row.doc_id", "text", "lines_dropped")
+
+
+def best_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_read(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier, as a checksum."""
+    return repeats.drop_repeats(_read(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their four leading components, each of unit variance."""
+    return whitening.whiten(_read(spark, root, "embeddings"))
