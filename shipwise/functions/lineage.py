@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.sources.sinks import shared_folder
 
@@ -16,3 +16,12 @@ def cut(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished work whose frames are out of use.
+
+    Spark does so after a garbage collection on the driver, which may be long in coming while
+    the disks of the executors fill; this asks for one.
+    """
+    spark.sparkContext._jvm.System.gc()
