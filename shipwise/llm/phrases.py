@@ -1,7 +1,7 @@
 """Phrases whose words keep company more often than chance, from an FM-index per shard.
 
-Each task hangs the words of its texts into an FM-index: the suffixes of all pieces in order,
-and the word before each (the Burrows-Wheeler transform). A word's suffixes form an interval.
+Each task hangs the words of its texts into an FM-index: the suffixes of all pieces, ordered as
+deep as phrases need, and the word before each (the Burrows-Wheeler transform). A word's suffixes form an interval.
 Extending an interval to the left by the words before it counts all pairs; extending a pair
 to the right by the words that follow counts all triples. Spark sums the counts of the shards.
 
@@ -56,7 +56,7 @@ class ShardIndex:
         self.owner = owner
         names = mixed(hash_stretches(self.data, self.start, self.end) ^ langs[owner])
         self.names, self.at, word = np.unique(names, return_index=True, return_inverse=True)
-        piece = np.append(0, np.cumsum(_BREAK[self.data]))[self.start]
+        piece = np.searchsorted(np.flatnonzero(_BREAK[self.data]), self.start)
         last = np.append(piece[1:] != piece[:-1], True) if len(piece) else np.zeros(0, bool)
         self.breaks = int(last.sum())
         text = np.empty(len(word) + self.breaks, np.int64)
@@ -64,26 +64,12 @@ class ShardIndex:
         text[place] = word + self.breaks
         text[place[last] + 1] = np.arange(self.breaks)
         self.text = text
-        self.order = self._suffixes()
+        # pairs are the longest phrases with an interval, so the order needs two words of a suffix only
+        self.order = np.argsort(text * len(text) + np.append(text[1:], 0)) if len(text) else text
         self.first = text[self.order]
         self.before = text[self.order - 1]  # the transform; before the first word stands the last end
         self._by_word = np.sort(self.before * (len(text) + 1) + np.arange(len(text)))
 
-    def _suffixes(self) -> np.ndarray:
-        """All suffixes in order, by doubling the length compared until no two are alike."""
-        rank, n, length = self.text, len(self.text), 1
-        while True:
-            after = np.zeros(n, np.int64)
-            after[: max(n - length, 0)] = rank[length:] + 1
-            key = rank * (n + 2) + after
-            order = np.argsort(key)
-            new = np.append(0, np.cumsum(np.diff(key[order]) != 0))[:n]
-            rank = np.empty(n, np.int64)
-            rank[order] = new
-            if not n or new[-1] == n - 1:
-                return order
-            length *= 2
-
     def _rank(self, word: np.ndarray, until: np.ndarray) -> np.ndarray:
         """How often each word stands in the transform before a place."""
         size = len(self.text) + 1
@@ -174,25 +160,29 @@ def _frequent_map(pairs: DataFrame) -> np.ndarray:
         F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(MAP_BITS // 64, np.int64)
     out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return np.unpackbits(out.view(np.uint8), bitorder="little").view(bool)
+    return out.view(np.uint8)
+
+
+def _known(bitmap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    bit = _bit(a, b)
+    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
 def _triple_counts(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """Three kinds of rows: a, b, c and n; a with its word and lang; lang with its words n."""
-    packed = texts.sparkSession.sparkContext.broadcast(np.packbits(_frequent_map(frequent)))
+    bitmap = texts.sparkSession.sparkContext.broadcast(_frequent_map(frequent))
 
     def count(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        known = np.unpackbits(packed.value).view(bool)
         for shard, langs in _shards(batches):
             names, n = shard.names, shard.breaks
             last, first, low, size = shard.extend_left(*shard.words())
-            kept = known[_bit(names[first - n], names[last])]
+            kept = _known(bitmap.value, names[first - n], names[last])
             last, first, low, size = last[kept], first[kept] - n, low[kept], size[kept]
             pair, after, triples = shard.extend_right(low, size, 2)
             after -= n
-            kept = known[_bit(names[last[pair]], names[after])]
+            kept = _known(bitmap.value, names[last[pair]], names[after])
             pair, after, triples = pair[kept], after[kept], triples[kept]
             used = np.union1d(first, last)
             at, data = shard.at[used], shard.data.tobytes()

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.functions.lineage import cut
+from shipwise.functions.lineage import cut, free_shuffles
 from shipwise.llm.rolling import RollingHash
 from shipwise.llm.text import whole_text
 
@@ -96,40 +96,41 @@ def _bytes(batch, column: str = "text") -> list[bytes]:
 
 
 def _undecided(batch, texts: list[bytes], settings: RepeatSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Windows that the first digit doesn't settle, and starts of windows known as repeats."""
+    """Windows that the first digit doesn't settle, and windows known as repeats."""
     text, _, first, last = blocks(texts, settings)
     place = (text << 40) + first
-    kept = np.isin(place, _places(batch, "firsts"))
-    open_ = kept & ~np.isin(place, _places(batch, "alone"))
 
     def spread(which: np.ndarray) -> np.ndarray:
         n = (last - first + 1)[which]
         return np.repeat(place[which] - np.cumsum(n) + n, n) + np.arange(n.sum())
 
-    return spread(open_), spread(~kept)
+    return spread(np.isin(place, _places(batch, "open"))), spread(~np.isin(place, _places(batch, "firsts")))
 
 
-def _first_places(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "start")).alias("place")).select(
-        *keys, "place.doc_id", "place.start")
+def _rows(batch, text: np.ndarray, start: np.ndarray, digit: np.ndarray, whole: np.ndarray):
+    """One row for the first place of every (digit, whole) in each text; starts rise within a text."""
+    import pyarrow as pa
 
+    order = np.lexsort((start, text, whole, digit))
+    same = [np.diff(x[order]) == 0 for x in (digit, whole, text)]
+    kept = order[np.append(True, ~np.logical_and.reduce(same))[: len(order)]]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(digit[kept]), pa.array(whole[kept]), batch.column("doc_id").take(pa.array(text[kept])),
+         pa.array(start[kept].astype(np.int32))], ["digit", "whole", "doc_id", "start"])
 
-def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
-    """doc_id, text as bytes, and `spans`: the stretches that repeat an earlier passage.
 
-    A byte is in a span if a string of `window` bytes that covers it also starts earlier: in
-    a document of smaller doc_id, or further left in the same one. Spans are structs of start
-    and end (exclusive), in order, and never touch. The first copy of a passage has no span.
+_ROWS = "digit long, whole long, doc_id long, start int"
 
-    NULL texts count as empty; texts below `window` bytes have no spans. Rows that repeat a
-    doc_id and its text are one document and get the same spans; if only the doc_id is
-    repeated, a passage at the same start of both texts counts as first in both. Rows without
-    a doc_id come before all others. An empty table gives none. Other columns are ignored.
-    """
-    docs = documents.select("doc_id", whole_text().alias("text"))
 
+def _first_places(rows: DataFrame) -> DataFrame:
+    # a text holds each group once, so the least doc_id tells the first place
+    least = F.coalesce("doc_id", F.lit(-(2**63)))
+    return rows.groupBy("digit", "whole").agg(F.min(least).alias("doc_id"), F.min_by("start", least).alias("start"))
+
+
+def _mark_blocks(docs: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Per document the blocks whose text is new there (`firsts`), and those still `open`."""
     def digits(batches: Iterator) -> Iterator:
-        import pyarrow as pa
         import xxhash
 
         for batch in batches:
@@ -139,24 +140,26 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
                 (xxhash.xxh3_64_intdigest(texts[t][a : b + settings.window])
                  for t, a, b in zip(text.tolist(), first.tolist(), last.tolist(), strict=True)),
                 np.uint64, len(text)).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(digit), pa.array(whole), batch.column("doc_id").take(pa.array(text)), pa.array(first)],
-                ["digit", "whole", "doc_id", "start"])
+            yield _rows(batch, text, first, digit, whole)
 
-    schema = "digit long, whole long, doc_id long, start long"
-    firsts = _first_places(docs.mapInArrow(digits, schema), "digit", "whole")
+    firsts = _first_places(docs.mapInArrow(digits, _ROWS))
     alone = firsts.groupBy("digit").agg(
         F.count("*").alias("n"), F.first("doc_id").alias("doc_id"), F.first("start").alias("start")).where("n = 1")
     marks = firsts.select("doc_id", "start", F.lit(False).alias("alone")).union(
         alone.select("doc_id", "start", F.lit(True)))
-    marks = cut(marks.groupBy("doc_id").agg(
-        F.collect_list(F.when(~F.col("alone"), F.col("start").cast("int"))).alias("firsts"),
-        F.collect_list(F.when(F.col("alone"), F.col("start").cast("int"))).alias("alone"),
-    ).withColumnRenamed("doc_id", "marked"))
-    marked = docs.join(marks, F.col("doc_id").eqNullSafe(F.col("marked")), "left").drop("marked")
+    starts = marks.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("alone"), F.col("start"))).alias("firsts"),
+                                         F.collect_list(F.when(F.col("alone"), F.col("start"))).alias("alone"))
+    return cut(starts.select(F.col("doc_id").alias("marked"), "firsts",
+                             F.array_except("firsts", "alone").alias("open")))
+
+
+def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
+    return docs.join(marks, F.coalesce("doc_id", F.lit(-(2**63))) == F.col("marked"), how).drop("marked")
+
 
+def _mark_windows(marked: DataFrame, settings: RepeatSettings) -> DataFrame:
+    """Per document the windows of open blocks that are new there."""
     def windows(batches: Iterator) -> Iterator:
-        import pyarrow as pa
         import xxhash
 
         for batch in batches:
@@ -166,14 +169,35 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
             hashes = np.frombuffer(b"".join(
                 xxhash.xxh3_128_digest(texts[t][s : s + settings.window])
                 for t, s in zip(text.tolist(), start.tolist(), strict=True)), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[:, 0]), pa.array(hashes[:, 1]), batch.column("doc_id").take(pa.array(text)),
-                 pa.array(start)], ["digit", "whole", "doc_id", "start"])
+            # 96 bits tell windows apart
+            yield _rows(batch, text, start, hashes[:, 0], hashes[:, 1] & 0xFFFFFFFF)
+
+    return cut(_first_places(marked.mapInArrow(windows, _ROWS)).groupBy("doc_id").agg(
+        F.collect_list("start").alias("windows")).withColumnRenamed("doc_id", "marked"))
+
+
+def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettings()) -> DataFrame:
+    """doc_id, text as bytes, and `spans`: the stretches that repeat an earlier passage.
+
+    A byte is in a span if a string of `window` bytes that covers it also starts earlier: in
+    a document of smaller doc_id, or further left in the same one. Spans are structs of start
+    and end (exclusive), in order, and never touch. The first copy of a passage has no span.
+
+    NULL texts count as empty; texts below `window` bytes have no spans. Rows that repeat a
+    doc_id and its text are one document and get the same spans; if only the doc_id is
+    repeated, a passage at the same start of both texts counts as first in both. Rows without
+    a doc_id come before all others and count as one document. An empty table gives none. Other columns are ignored.
+    """
+    docs = documents.select("doc_id", whole_text().alias("text"))
 
-    open_ = marked.where(F.size("firsts") > F.size("alone"))
-    single = cut(_first_places(open_.mapInArrow(windows, schema), "digit", "whole").groupBy("doc_id").agg(
-        F.collect_list(F.col("start").cast("int")).alias("windows")).withColumnRenamed("doc_id", "marked"))
-    judged = marked.join(single, F.col("doc_id").eqNullSafe(F.col("marked")), "left").drop("marked")
+    spark = documents.sparkSession
+    blocks_of = _mark_blocks(docs, settings)
+    free_shuffles(spark)
+    open_ = _with_marks(docs, blocks_of.where(F.size("open") > 0), "inner")
+    windows_of = _mark_windows(open_, settings)
+    del open_
+    free_shuffles(spark)
+    judged = _with_marks(_with_marks(docs, blocks_of, "left"), windows_of, "left")
 
     def spans(batches: Iterator) -> Iterator:
         import pyarrow as pa
