@@ -22,6 +22,8 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished work whose frames are out of use.
 
     Spark does so after a garbage collection on the driver, which may be long in coming while
-    the disks of the executors fill; this asks for one.
+    the disks of the executors fill; this asks for one. A tiny query goes first, because the
+    session holds on to the last one it ran.
     """
+    spark.range(1).count()
     spark.sparkContext._jvm.System.gc()
