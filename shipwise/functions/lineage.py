@@ -2,28 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shipwise.sources.sinks import shared_folder
 
+#: Spark's own switch for deleting a query's shuffle files as soon as it has ended.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def cut(df: DataFrame) -> DataFrame:
     """Materialise `df` as a reliable checkpoint in the shared folder.
 
     The plan above the checkpoint is dropped, so a lost executor recomputes
     from the checkpoint files instead of from the start, and an iterative job's
-    plan does not grow with each step.
+    plan does not grow with each step. The shuffle files behind it are deleted, as nothing
+    reads them again, so the disks hold one step's shuffles and not those of the whole job.
     """
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, "false")
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished work whose frames are out of use.
-
-    Spark does so after a garbage collection on the driver, which may be long in coming while
-    the disks of the executors fill; this asks for one. A tiny query goes first, because the
-    session holds on to the last one it ran.
-    """
-    spark.range(1).count()
-    spark.sparkContext._jvm.System.gc()
