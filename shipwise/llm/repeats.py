@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.functions.lineage import cut, free_shuffles
+from shipwise.functions.lineage import cut
 from shipwise.llm.rolling import RollingHash
 from shipwise.llm.text import whole_text
 
@@ -190,13 +190,8 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     """
     docs = documents.select("doc_id", whole_text().alias("text"))
 
-    spark = documents.sparkSession
     blocks_of = _mark_blocks(docs, settings)
-    free_shuffles(spark)
-    open_ = _with_marks(docs, blocks_of.where(F.size("open") > 0), "inner")
-    windows_of = _mark_windows(open_, settings)
-    del open_
-    free_shuffles(spark)
+    windows_of = _mark_windows(_with_marks(docs, blocks_of.where(F.size("open") > 0), "inner"), settings)
     judged = _with_marks(_with_marks(docs, blocks_of, "left"), windows_of, "left")
 
     def spans(batches: Iterator) -> Iterator:
