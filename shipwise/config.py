@@ -70,6 +70,7 @@ class ReportConfig:
     coverage_quantity_above: int = 1
     dock_location_type: int = 11
     pick_location_types: tuple[int, int] = (1, 7)
+    reserve_location_types: tuple[int, ...] = (2, 3, 4)
     dock_sku_below: int = 800_000_000_000
     task_sku_below: int = 900_000_000_000
     move_work_types: tuple[int, ...] = (1, 4, 9, 10)

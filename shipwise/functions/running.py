@@ -93,3 +93,33 @@ def next_within_key(df: DataFrame, key: str, order: str, out: str,
         .withColumn(out, F.when(nxt[key].eqNullSafe(F.col(key)), nxt[order]))
         .drop("_range", "_lead", "_following")
     )
+
+
+def running_within(df: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Add `before_<value>` for each of `values`: its sum over earlier rows with the same `key`.
+
+    `order` must be unique per row within a key; NULL values count 0. The rows are split into
+    ranges of (key, order), so a key with a great many rows spreads over several tasks. A range
+    goes on from the sums of its first key in earlier ranges, taken from one row per range.
+    """
+    ranged = _ranged(df, [F.col(key), *(F.col(c) for c in order)], partitions)
+    ends = ranged.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    through = Window.partitionBy("_last").orderBy("_range")
+    tails = (
+        ranged.join(F.broadcast(ends), "_range").where(F.col(key) == F.col("_last"))
+        .groupBy("_range", "_first", "_last").agg(*[F.sum(v).alias(f"_{v}") for v in values])
+        .select("_range", "_first", "_last", *[F.sum(f"_{v}").over(through).alias(f"_{v}") for v in values])
+    )
+    previous = Window.orderBy("_range")
+    offsets = tails.select("_range", "_first", *[
+        F.when(F.lag("_last").over(previous) == F.col("_first"), F.lag(f"_{v}").over(previous)).alias(f"_{v}")
+        for v in values])
+    within = Window.partitionBy("_range", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(value: str) -> Column:
+        carried = F.when(F.col(key) == F.col("_first"), F.col(f"_{value}"))
+        local = F.sum(value).over(within)
+        return (F.coalesce(local, F.lit(0)) + F.coalesce(carried, F.lit(0))).cast("long").alias(f"before_{value}")
+
+    return ranged.join(F.broadcast(offsets), "_range").select(*df.columns, *[before(v) for v in values])

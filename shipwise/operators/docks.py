@@ -75,15 +75,19 @@ def _among(df: DataFrame, skus: DataFrame | None) -> DataFrame:
     return df if skus is None else df.join(skus.select("sku"), "sku", "left_semi")
 
 
-def pick_locations(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
-    """Distinct addressed pick-bin entries of catalogued SKUs."""
-    addressed = wh.wh_storage_unit.where(
+def addressed_stock_ids(wh: Warehouse) -> DataFrame:
+    """Stock rows that a storage unit with an address holds."""
+    return wh.wh_storage_unit.where(
         F.col("loc1").isNotNull() & (F.col("loc1") != "")
     ).select(F.col("inventory_summary_id").alias("id"))
+
+
+def pick_locations(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None) -> DataFrame:
+    """Distinct addressed pick-bin entries of catalogued SKUs."""
     return (
         _among(wh.inventory_summary, skus).where(F.col("location_type_id").isin(list(cfg.pick_location_types)))
         .join(wh.sku.select("sku"), "sku", "left_semi")
-        .join(addressed, "id", "left_semi")
+        .join(addressed_stock_ids(wh), "id", "left_semi")
         .select("location_type_id", "sku", "container_key", "quantity")
         .distinct()
     )

@@ -167,12 +167,12 @@ def queue_state(wh: Warehouse, cfg: ReportConfig, columns: Sequence[str] | None
     return shipment_current(wh, columns, among=(f"queue{cfg.queue_id}", queue_flagged_ids(wh, cfg)))
 
 
-def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    state = queue_state(
-        wh, cfg,
-        ["order_id", "authorized", "imported_date", "shipped_date", "is_backorder",
-         "is_drop_ship", "is_cancelled", "is_hold", "is_temp_hold"],
-    )
+SENDABLE_COLUMNS = ["order_id", "authorized", "imported_date", "shipped_date", "is_backorder",
+                    "is_drop_ship", "is_cancelled", "is_hold", "is_temp_hold"]
+
+
+def sendable(wh: Warehouse, cfg: ReportConfig, state: DataFrame) -> DataFrame:
+    """The shipments of `state` that wait to be sent: open, not exported, and their order recent and free of holds."""
     open_state = state.where(
         all_equal(["is_backorder", "is_drop_ship", "is_cancelled", "is_hold", "is_temp_hold"], 0)
         & F.col("imported_date").isNull()
@@ -182,6 +182,16 @@ def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         all_equal(["is_cancelled", "is_hold", "is_temp_hold"], 0)
         & (F.col("date_created") > days_before(cfg.as_of, cfg.order_lookback_days))
     ).select("order_id")
+    return open_state.join(orders, "order_id", "left_semi")
+
+
+def sendable_shipment_ids(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """All shipments that wait to be sent, flagged into a queue or not."""
+    return sendable(wh, cfg, shipment_current(wh, SENDABLE_COLUMNS)).select("shipment_id")
+
+
+def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    waiting = sendable(wh, cfg, queue_state(wh, cfg, SENDABLE_COLUMNS))
     # flags and promises lose their repeats before they meet, so a shipment with many of
     # both makes no more pairs than it has rows in the queue
     flags = wh.exporting_flags.where(F.col("work_type_id") == F.lit(cfg.queue_id)).select(
@@ -194,7 +204,7 @@ def _pending_shipments(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         "expected_days_in_transit",
     ).distinct()
     return (
-        flags.join(open_state.join(orders, "order_id", "left_semi"), "shipment_id")
+        flags.join(waiting, "shipment_id")
         .join(promises, "shipment_id")
         .select(
             "shipment_id",

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.config import ReportConfig
-from shipwise.operators import decisions, demand, inventory, operations, storage
+from shipwise.operators import decisions, demand, inventory, operations, orders, release, replenishment, storage
 from shipwise.sources.tables import Warehouse
 
 
@@ -225,3 +225,25 @@ def requeue_risk_model(spark: SparkSession, root: str, as_of: datetime | None =
     from shipwise.operators import requeue_model
 
     return requeue_model.requeue_risk_model(_wh(spark, root), _cfg(as_of))
+
+
+# orders, queues and whole shipments
+
+def order_status(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return orders.order_status(_wh(spark, root), _cfg(as_of))
+
+
+def queue_backlog_by_day(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return orders.queue_backlog_by_day(_wh(spark, root), _cfg(as_of))
+
+
+def replenishment_moves(spark: SparkSession, root: str) -> DataFrame:
+    return replenishment.replenishment_moves(_wh(spark, root), _cfg(None))
+
+
+def shipment_release_plan(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return release.shipment_release_plan(_wh(spark, root), _cfg(as_of))
+
+
+def site_rebalance_plan(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return release.site_rebalance_plan(_wh(spark, root), _cfg(as_of))
