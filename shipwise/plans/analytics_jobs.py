@@ -12,7 +12,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwise.config import ReportConfig
-from shipwise.operators import decisions, demand, inventory, operations, orders, release, replenishment, storage
+from shipwise.operators import (
+    arrivals,
+    decisions,
+    demand,
+    inventory,
+    operations,
+    orders,
+    release,
+    replenishment,
+    storage,
+)
 from shipwise.sources.tables import Warehouse
 
 
@@ -247,3 +257,9 @@ def shipment_release_plan(spark: SparkSession, root: str, as_of: datetime | None
 
 def site_rebalance_plan(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     return release.site_rebalance_plan(_wh(spark, root), _cfg(as_of))
+
+
+def move_arrival_forecast(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    """Forecasts for the clock and the eight weeks before it, which show how good they are."""
+    cfg = _cfg(as_of)
+    return arrivals.move_arrival_forecast(_wh(spark, root), cfg, arrivals.weekly_clocks(cfg.as_of))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwise.config import REPORTING_CLOCK, ReportConfig
-from shipwise.operators import coverage, docks, report, shipments, stock
+from shipwise.operators import coverage, docks, history, report, shipments, stock
 from shipwise.sources import sinks
 from shipwise.sources.tables import Warehouse
 
@@ -216,3 +216,15 @@ def fulfilment_report_export(spark: SparkSession, root: str, as_of: datetime | N
     path = f"{out}/report_date={sinks.date_key(cfg.as_of)}"
     rows.write.mode("overwrite").option("header", True).csv(path)
     return report.labelled(report.fulfilment_report(wh, cfg))
+
+
+def queue_as_it_stood(spark: SparkSession, root: str, last: datetime | None = None, days: int = 8) -> DataFrame:
+    """The flagged queue of the last days, each as it could be seen then."""
+    wh, cfg = _setup(spark, root, last)
+    return history.queue_as_it_stood(wh, cfg, snapshot_dates(cfg.as_of, days))
+
+
+def queue_changes(spark: SparkSession, root: str, last: datetime | None = None, days: int = 8) -> DataFrame:
+    """New, gone and altered rows of the flagged queue, day by day."""
+    wh, cfg = _setup(spark, root, last)
+    return history.queue_changes(wh, cfg, snapshot_dates(cfg.as_of, days))

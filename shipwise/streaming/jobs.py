@@ -15,7 +15,7 @@ from shipwise.config import ReportConfig
 from shipwise.functions.columns import is_live_task
 from shipwise.operators.shipments import SHIPMENT_STATE_COLUMNS, latest_versions
 from shipwise.sources.tables import TABLE_SCHEMAS
-from shipwise.streaming.tables import file_stream, read_batches, run_available, write_batch
+from shipwise.streaming.tables import file_stream, read_batch, read_batches, run_available, write_batch
 
 # shipment change feed -> current state
 
@@ -161,14 +161,17 @@ _HOURLY_SCHEMA = "hour timestamp_ntz, transactions bigint, late_transactions big
 
 def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, checkpoint: str,
                                  delay_hours: int = 24, files_per_batch: int = 1) -> None:
-    """Hourly counts of task transactions, separating rows that arrive too late.
+    """Hourly counts of task transactions, each hour emitted once, as soon as it can't grow any more.
 
     A row's watermark is the greatest created_at among rows that arrived
     strictly before it (earlier batches, or earlier arrival times in the same
     batch) minus `delay_hours`; a row is late when created_at is below it.
-    Streaming deduplication counts each id once, at its first arrival. Each
-    batch records its hourly partial counts and its greatest created_at, so the
-    next batch starts from the carried maximum instead of re-reading history.
+    Streaming deduplication counts each id once, at its first arrival.
+
+    A batch takes over the hours its forerunner left open and the greatest created_at seen, and
+    adds its own rows. Hours that end at or below the new watermark go to `<table>/closed` with
+    their final count; the others are left to the next batch in `<table>/open`, so no batch reads
+    more than the last day's hours. Late rows are counted in `<table>/late`.
     """
     from shipwise.functions.running import global_running_max_before
     from shipwise.sources.tables import schema_of
@@ -176,11 +179,11 @@ def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, c
     rows = file_stream(spark, source, TABLE_SCHEMAS["inventory_transaction"], files_per_batch)
     firsts = rows.dropDuplicates(["id"])
     delay = F.make_dt_interval(F.lit(0), F.lit(delay_hours))
+    schema = schema_of(_HOURLY_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        carried = read_batches(spark, table, schema_of(_HOURLY_SCHEMA), before=batch_id).select(
-            F.max("max_created")
-        ).scalar()
+        before = read_batch(spark, f"{table}/open", schema, batch_id - 1)
+        carried = before.select(F.max("max_created")).scalar()
         # greatest created_at of each arrival time in the batch, then of every earlier arrival
         # time (a range-partitioned prefix maximum, so the arrival times never meet in one task)
         arrivals = global_running_max_before(
@@ -191,27 +194,47 @@ def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, c
             "_mark", F.greatest(F.col("_before"), carried) - delay
         )
         late = F.coalesce(F.col("created_at") < F.col("_mark"), F.lit(False))
-        hourly = judged.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
+        counted = judged.groupBy(F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour")).agg(
             F.count(F.when(~late, 1)).alias("transactions"),
             F.count(F.when(late, 1)).alias("late_transactions"),
             F.max("created_at").alias("max_created"),
         )
-        write_batch(hourly, table, batch_id)
+        hourly = before.select(counted.columns).union(counted).groupBy("hour").agg(
+            F.sum("transactions").alias("transactions"), F.sum("late_transactions").alias("late_transactions"),
+            F.max("max_created").alias("max_created")).persist()
+        reached = hourly.select(F.max("max_created")).scalar()
+        closed = F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(1)) <= reached - delay
+        write_batch(hourly.where(closed & (F.col("transactions") > 0)).select("hour", "transactions"),
+                    f"{table}/closed", batch_id)
+        write_batch(hourly.where("late_transactions > 0").select("hour", "late_transactions"),
+                    f"{table}/late", batch_id)
+        # the row without an hour carries the watermark on; this folder comes last and marks the batch as whole
+        carry = spark.range(1).select(F.lit(None).cast("timestamp_ntz").alias("hour"), F.lit(0).cast("long").alias(
+            "transactions"), F.lit(0).cast("long").alias("late_transactions"), reached.alias("max_created"))
+        still_open = hourly.where(~closed & (F.col("transactions") > 0)).withColumn("late_transactions", F.lit(0).cast("long"))
+        write_batch(still_open.union(carry), f"{table}/open", batch_id)
+        hourly.unpersist()
 
     run_available(firsts.writeStream.foreachBatch(update), checkpoint)
 
 
-def read_hourly_watermark(spark: SparkSession, table: str, closed_only: bool = False,
-                          delay_hours: int = 24) -> DataFrame:
-    """Hourly counts; with `closed_only`, only hours that have closed under the current watermark."""
+def read_closed_hours(spark: SparkSession, table: str) -> DataFrame:
+    """The hours emitted so far, each once, with its final count of transactions that came in time."""
     from shipwise.sources.tables import schema_of
 
-    parts = read_batches(spark, table, schema_of(_HOURLY_SCHEMA))
-    out = parts.groupBy("hour").agg(
-        F.sum("transactions").cast("long").alias("transactions"),
-        F.sum("late_transactions").cast("long").alias("late_transactions"),
-    )
-    if closed_only:
-        mark = parts.select(F.max("max_created") - F.make_dt_interval(F.lit(0), F.lit(delay_hours))).scalar()
-        out = out.where(F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(1)) <= mark)
-    return out
+    return read_batches(spark, f"{table}/closed", schema_of("hour timestamp_ntz, transactions bigint")).drop("batch_id")
+
+
+def read_hourly_watermark(spark: SparkSession, table: str) -> DataFrame:
+    """Transactions and late ones of every hour that has any: closed hours, and open ones so far."""
+    from shipwise.sources.tables import schema_of
+
+    waiting = read_batches(spark, f"{table}/open", schema_of(_HOURLY_SCHEMA))
+    last = waiting.select(F.max("batch_id")).scalar()
+    late = read_batches(spark, f"{table}/late", schema_of("hour timestamp_ntz, late_transactions bigint"))
+    none = F.lit(0).cast("long")
+    parts = read_closed_hours(spark, table).select("hour", "transactions", none.alias("late_transactions")).union(
+        waiting.where((F.col("batch_id") == last) & F.col("hour").isNotNull()).select("hour", "transactions", none)
+    ).union(late.select("hour", none, "late_transactions"))
+    return parts.groupBy("hour").agg(F.sum("transactions").alias("transactions"),
+                                     F.sum("late_transactions").alias("late_transactions"))

@@ -22,6 +22,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
 
+def read_batch(spark: SparkSession, table: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """The rows one micro-batch wrote; none for the batch before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+
+
 def read_batches(spark: SparkSession, table: str, schema: T.StructType,
                  before: int | None = None) -> DataFrame:
     """All batch folders of `table` (optionally only those before a batch id), as one frame."""
