@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
 from shipwise.operators.coverage import shipment_profile
-from shipwise.operators.shipments import queue_lines, shipment_lines
+from shipwise.operators.shipments import queue_flagged_ids, queue_lines, shipment_lines
 from shipwise.operators.stock import warehouse_inventory
 from shipwise.sources.tables import Warehouse
 
@@ -71,8 +71,8 @@ REPORT_LABELS = {
 }
 
 
-def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    """The report's rows, unordered.
+def report_rows(wh: Warehouse, cfg: ReportConfig, lines: DataFrame | None = None) -> DataFrame:
+    """The report's rows, unordered. `lines` is a stored table of shipment lines to read them from.
 
     Each line of a queued shipment pairs with every profile row of its shipment
     (a requeued shipment's lines appear twice) and carries its SKU's full stock
@@ -80,14 +80,16 @@ def report_rows(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
     and stock are computed only for the queue's shipments and products.
     """
     profile = shipment_profile(wh, cfg)
-    flagged_lines = queue_lines(wh, cfg)
     # lines and stock of every shipment flagged into the queue: both are exact per
     # shipment and per product, and neither depends on the clock, so reports for
     # several clocks in one plan share them
-    lines = wh.derived(("report_lines", cfg.at(None)), lambda: shipment_lines(wh, lines=flagged_lines))
+    if lines is None:
+        lines = wh.derived(("report_lines", cfg.at(None)), lambda: shipment_lines(wh, lines=queue_lines(wh, cfg)))
+    else:
+        lines = lines.join(queue_flagged_ids(wh, cfg), "shipment_id", "left_semi")
     stock = wh.derived(
         ("report_stock", cfg.at(None)),
-        lambda: warehouse_inventory(wh, cfg, skus=flagged_lines.select("sku").distinct()),
+        lambda: warehouse_inventory(wh, cfg, skus=lines.select("sku").distinct()),
     )
     return (
         lines.drop("order_sku_id")

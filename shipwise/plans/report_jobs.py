@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shipwise.config import REPORTING_CLOCK, ReportConfig
 from shipwise.operators import coverage, docks, history, report, shipments, stock
-from shipwise.sources import sinks
+from shipwise.sources import sinks, snapshots
 from shipwise.sources.tables import Warehouse
 
 
@@ -25,15 +25,19 @@ def _setup(spark: SparkSession, root: str, as_of: datetime | None = None,
 
 
 def fulfilment_report(spark: SparkSession, root: str, as_of: datetime | None = None,
-                      cfg: ReportConfig | None = None, out: str | None = None) -> DataFrame:
+                      cfg: ReportConfig | None = None, out: str | None = None,
+                      lines: str | None = None) -> DataFrame:
     """Write the report for its as_of date and return it in delivery-date text order.
 
     The table at `out` (default: `fulfilment_report` under the shared folder) is
-    partitioned by report_date; a rerun for the same date replaces that date.
+    kept by report_date; a rerun for the same date replaces that date. Its lines
+    come from the shipment-line table at `lines`, as the `shipment_lines` job wrote
+    it; without one, that job runs first, so that the report never misses a line.
     """
     wh, cfg = _setup(spark, root, as_of, cfg)
     out = out or sinks.table_for(spark, "fulfilment_report", root)
-    sinks.write_dated(report.report_rows(wh, cfg), out, "report_date", cfg.as_of)
+    table = spark.read.parquet(lines) if lines else shipment_lines(spark, root)
+    sinks.write_dated(report.report_rows(wh, cfg, table), out, "report_date", cfg.as_of)
     written = sinks.read_dated(spark, out, "report_date", cfg.as_of).select(report.REPORT_COLUMNS)
     return written.orderBy(F.col("expected_delivery_date").asc_nulls_last(), "shipment_id", "sku")
 
@@ -46,11 +50,14 @@ def fulfilment_report_frame(spark: SparkSession, root: str, as_of: datetime | No
 
 
 def shipment_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the deduplicated shipment-line table the report reads, and return it."""
+    """Write the deduplicated shipment-line table the report reads, and return it.
+
+    Each run adds a complete new version, so a report that is reading keeps the one it began with.
+    """
     wh, _ = _setup(spark, root)
     out = out or sinks.table_for(spark, "shipment_lines", root)
-    sinks.write_table(shipments.shipment_lines(wh), out)
-    return spark.read.parquet(out)
+    version = snapshots.write_next(shipments.shipment_lines(wh), out)
+    return spark.read.parquet(snapshots.version_path(out, version))
 
 
 def shipment_current(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -61,7 +68,6 @@ def shipment_current(spark: SparkSession, root: str, table: str | None = None) -
     change older than the stored row never overwrites it and rerunning the
     same input leaves the table's content unchanged.
     """
-    from shipwise.sources import snapshots
     from shipwise.sources.tables import TABLE_SCHEMAS
 
     wh, _ = _setup(spark, root)
@@ -173,8 +179,8 @@ def report_snapshot_history(spark: SparkSession, root: str, last: datetime | Non
     """Write one report snapshot per reporting day into the history table and return them.
 
     All snapshots are one plan: the stock position does not depend on the
-    clock, so its stages are computed once and reused by every snapshot, and
-    the write replaces exactly the snapshot dates present in one commit.
+    clock, so its stages are computed once and reused by every snapshot. Each
+    date is replaced as a whole, and only after all of them are computed.
     """
     from functools import reduce
 
@@ -188,9 +194,9 @@ def report_snapshot_history(spark: SparkSession, root: str, last: datetime | Non
         for c in clocks
     ]
     sinks.write_partitions(reduce(DataFrame.unionByName, snapshots), out, "snapshot_date", clocks)
-    keys = [sinks.date_key(c) for c in clocks]
-    written = spark.read.parquet(out).where(F.col("snapshot_date").cast("string").isin(keys))
-    return written.select("snapshot_date", *report.REPORT_COLUMNS)
+    return reduce(DataFrame.union, [
+        sinks.read_dated(spark, out, "snapshot_date", c).select(
+            F.lit(c.date()).alias("snapshot_date"), *report.REPORT_COLUMNS) for c in clocks])
 
 
 def unbucketed_dock_units(spark: SparkSession, root: str) -> DataFrame:
@@ -214,8 +220,10 @@ def fulfilment_report_export(spark: SparkSession, root: str, as_of: datetime | N
     out = out or sinks.table_for(spark, "fulfilment_report_export", root)
     rows = report.labelled(report.fulfilment_report(wh, cfg))
     path = f"{out}/report_date={sinks.date_key(cfg.as_of)}"
-    rows.write.mode("overwrite").option("header", True).csv(path)
-    return report.labelled(report.fulfilment_report(wh, cfg))
+    as_is = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("overwrite").options(**as_is).csv(path)
+    written = spark.read.schema(rows.schema).options(**as_is).csv(path)
+    return written.orderBy(F.col("EXPECTED_DELIVERY_DATE").asc_nulls_last(), "SHIPMENT_ID", "sku")
 
 
 def queue_as_it_stood(spark: SparkSession, root: str, last: datetime | None = None, days: int = 8) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`,
 so every executor sees the same files and a lost executor loses nothing that a
-later stage needs. Dated outputs are partitioned by date: a rerun for a date
-replaces that date and no other, also when it finds no rows.
+later stage needs. Dated outputs are kept by date: a rerun for a date replaces that
+date and no other, also when it finds no rows. Each write adds a complete new
+version of its date, which counts once it has committed, so a rerun that fails
+leaves the old rows in force.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from shipwise.sources import snapshots
 
 
 class SharedFolderMissing(RuntimeError):
@@ -57,36 +62,37 @@ def date_key(as_of: datetime | date) -> str:
     return as_of.strftime("%Y-%m-%d")
 
 
-def write_dated(df: DataFrame, path: str, column: str, day: datetime | date,
-                fmt: str = "parquet") -> None:
-    """Write `df` as the partition `column=day` of the table at `path`, replacing only it.
+def date_path(path: str, column: str, day: datetime | date) -> str:
+    return f"{path}/{column}={date_key(day)}"
+
+
+def write_dated(df: DataFrame, path: str, column: str, day: datetime | date) -> None:
+    """Write `df` as the date `day` of the table at `path`, in place of that date's rows.
 
-    The date's own folder is overwritten, so a rerun that finds no rows leaves none.
+    A rerun that finds no rows leaves none; one that fails leaves the old ones.
     """
-    df.write.mode("overwrite").format(fmt).save(f"{path}/{column}={date_key(day)}")
+    snapshots.write_next(df, date_path(path, column, day))
 
 
-def write_partitions(df: DataFrame, path: str, column: str, days: Sequence[datetime | date],
-                     fmt: str = "parquet") -> None:
-    """Write `df`, partitioned by date `column`, in place of the given dates' partitions.
+def write_partitions(df: DataFrame, path: str, column: str, days: Sequence[datetime | date]) -> None:
+    """Write `df`, which holds several dates in `column`, in place of the given dates' rows.
 
-    Dates without rows in `df` end up empty: every date is emptied before the rows are
-    written, so that no reader takes an old date for a new one.
+    The rows of all dates are computed once and stored aside before any date is replaced, so
+    a fault in the computation leaves every date as it was. Dates without rows end up empty.
     """
+    spark = df.sparkSession
+    aside = fresh_path(spark, "aside", column)
+    df.withColumn("_day", F.col(column).cast("string")).write.partitionBy("_day").parquet(aside)
+    schema = T.StructType([*df.schema.fields, T.StructField("_day", T.StringType())])
+    rows = spark.read.schema(schema).parquet(aside)
     for day in days:
-        write_dated(df.drop(column).limit(0), path, column, day, fmt)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .format(fmt)
-        .save(path)
-    )
+        write_dated(rows.where(F.col("_day") == date_key(day)).drop("_day", column), path, column, day)
 
 
 def read_dated(spark: SparkSession, path: str, column: str, day: datetime | date) -> DataFrame:
-    """One date of a dated table, read from its own folder."""
-    return spark.read.parquet(f"{path}/{column}={date_key(day)}")
+    """One date of a dated table, as its last complete write left it."""
+    table = date_path(path, column, day)
+    return spark.read.parquet(snapshots.version_path(table, snapshots.committed_versions(spark, table)[-1]))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:

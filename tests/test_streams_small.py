@@ -65,3 +65,26 @@ def test_hourly_watermark_counts_late_rows(spark):
         t + timedelta(days=1): (0, 1),
         t + timedelta(days=2, hours=1): (1, 0),
     }
+
+
+def test_each_hour_is_emitted_once_after_it_closes(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    land, table, ckpt = f"{base}/in", f"{base}/table", f"{base}/ckpt"
+    t = datetime(2025, 10, 10, 12)
+    arrivals = [  # id, hours after t
+        [(1, 0), (2, 0.5), (3, 2)],
+        [(4, 1), (5, 25)],  # a day past hour 0, which closes with two; hour 1 is still open
+        [(6, 0), (7, 1), (8, 40)],  # id 6 is late; ids 4 and 7 make up hour 1
+    ]
+    emitted = []
+    for i, rows in enumerate(arrivals):
+        _land(spark, land, i, "inventory_transaction", [
+            dict(id=n, inventory_work_queue_id=1, created_at=t + timedelta(hours=h), loaded_at=t + timedelta(days=i + 5))
+            for n, h in rows])
+        jobs.transaction_hourly_watermark(spark, f"{land}/arrival=*", table, ckpt)  # each call is a restart
+        emitted.append(sorted(((r.hour - t).seconds // 3600, r.transactions)
+                              for r in jobs.read_closed_hours(spark, table).collect()))
+    assert emitted == [[], [(0, 2)], [(0, 2), (1, 2), (2, 1)]]
+    total = {(r.hour - t) / timedelta(hours=1): (r.transactions, r.late_transactions)
+             for r in jobs.read_hourly_watermark(spark, table).collect()}
+    assert total == {0: (2, 1), 1: (2, 0), 2: (1, 0), 25: (1, 0), 40: (1, 0)}
