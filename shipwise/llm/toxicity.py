@@ -37,8 +37,10 @@ _BREAKS = re.compile(r"[\W_]+")
 
 @dataclass(frozen=True)
 class LexiconSettings:
-    #: Labelled documents learned from: at most so many of each label, by hash of their id.
+    #: Labelled documents learned from: about so many of each label, by hash of their id.
     sample: int = 4000
+    #: Words of harmless text that weigh as much as one unit of a match.
+    words_per_unit: int = 300
     prefixes: tuple[int, ...] = (4, 5, 6, 7, 8)
     #: A term stands in at least so many toxic documents, and in toxic ones mostly.
     min_documents: int = 5
@@ -61,13 +63,18 @@ def _terms(text: str, prefixes: Sequence[int]) -> set[str]:
     return {f" {w} " for w in words} | {f" {w[:n]}" for n in prefixes for w in words if len(w) >= n}
 
 
-def _sampled(labelled: DataFrame, sample: int) -> DataFrame:
-    """Up to `sample` different texts of either label, by hash."""
-    rows = labelled.where("text <> '' AND toxic IS NOT NULL").select(
-        F.xxhash64("text").alias("h"), "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.dropDuplicates(["h", "toxic"])
-    return cut(rows.where("toxic = 1").orderBy("h").limit(sample).union(
-        rows.where("toxic = 0").orderBy("h").limit(sample)))
+def sample_labelled(documents: DataFrame, labels: DataFrame, sample: int) -> DataFrame:
+    """text and toxic of about `sample` documents of either label.
+
+    They are chosen by a hash of their ids before any text is read, so the texts that move are
+    as few as the sample, however large the corpus.
+    """
+    totals = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**31)) / 2**31
+    chosen = labels.where(share < F.coalesce(*[
+        F.when(F.col("toxic") == label, F.lit(sample / n)) for label, n in totals.items()], F.lit(0.0)))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").select(
+        "text", "toxic")
 
 
 def _choose(found: list[frozenset[str]], clean: dict[str, int], settings: LexiconSettings) -> dict[str, int]:
@@ -106,10 +113,11 @@ def learn_lexicon(labelled: DataFrame, settings: LexiconSettings = LexiconSettin
 
     A term starts with a space, where a word begins, and ends with one if it is a whole
     word. Its weight is the logarithm of how much more often toxic texts hold it. Without
-    toxic rows the lexicon is empty.
+    toxic rows the lexicon is empty. Some thousand rows of either label settle it; from a
+    larger table take a sample first, see `sample_labelled`.
     """
-    # bounded: a lexicon is settled by a few thousand texts of either kind
-    rows = _sampled(labelled, settings.sample).select("text", "toxic")
+    rows = cut(labelled.where("text <> '' AND toxic IS NOT NULL").select(
+        "text", F.col("toxic").cast("int").alias("toxic")).distinct())
     prefixes = settings.prefixes
 
     def count(batches: Iterator) -> Iterator:
@@ -150,13 +158,15 @@ def learn_lexicon(labelled: DataFrame, settings: LexiconSettings = LexiconSettin
 
 
 def score_toxicity(documents: DataFrame, lexicon: dict[str, float],
-                   exceptions: Sequence[str] = LexiconSettings().exceptions) -> DataFrame:
+                   settings: LexiconSettings = LexiconSettings()) -> DataFrame:
     """doc_id, score and matches of every row, over its whole text.
 
-    The score is w / (w + 1 + words / 5000) for summed weights w: 0 without a match, and one
-    clear match is enough for 0.5 unless the text is very long. NULL and empty texts
+    The score is w / (w + 1 + words / `words_per_unit`) for summed weights w: 0 without a match.
+    One clear match is enough for 0.5 in a short text, while a long one needs several. NULL and empty texts
     score 0; repeated rows score alike; only doc_id and text are read.
     """
+    exceptions, length = settings.exceptions, settings.words_per_unit
+
     def score(batches: Iterator) -> Iterator:
         import ahocorasick
         import pyarrow as pa
@@ -177,7 +187,7 @@ def score_toxicity(documents: DataFrame, lexicon: dict[str, float],
                 free = [(a, b) for a, b, w in found if w is None]
                 hits = [w for a, b, w in found if w is not None and not any(x <= a and b <= y for x, y in free)]
                 weight = sum(hits)
-                scores.append(weight / (weight + 1 + folded.count(" ") / 5000) if hits else 0.0)
+                scores.append(weight / (weight + 1 + folded.count(" ") / length) if hits else 0.0)
                 matches.append(len(hits))
             yield pa.RecordBatch.from_arrays([ids, pa.array(scores, pa.float64()), pa.array(matches, pa.int64())],
                                              ["doc_id", "score", "matches"])
@@ -194,7 +204,7 @@ def judge_toxicity(documents: DataFrame, labels: DataFrame,
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
     known = labels.where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    lexicon = learn_lexicon(documents.select("doc_id", "text").join(known, "doc_id"), settings)
-    return score_toxicity(documents, lexicon, settings.exceptions).select(
+    lexicon = learn_lexicon(sample_labelled(documents, known, settings.sample), settings)
+    return score_toxicity(documents, lexicon, settings).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "matches")
