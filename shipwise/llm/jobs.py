@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shipwise.llm import (
     fingerprints, line_dedup, mixing, near_duplicates, packing, phrases, pseudonyms, quality, repeats, sharding,
-    toxicity, whitening,
+    toxicity, url_filter, whitening,
 )
 
 
@@ -54,6 +54,11 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select("row.doc_id", "quality.*")
 
 
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on every page's url."""
+    return url_filter.judge_urls(_read(spark, root, "pages"))
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources takes of every document."""
     return mixing.words_taken(_read(spark, root, "documents"))

@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
 _PATTERNS = {
-    "mail": r"[\w.+%-]+@(?:[\w-]+\.)+[A-Za-z]{2,}",
+    # a name is read once, from its start, however long it is
+    "mail": r"(?<![\w.+%-])[\w.+%-]++@(?:[\w-]+\.)+[A-Za-z]{2,}",
     "token": r"(?<![\w])[0-9A-Fa-f]{32,64}(?![\w])",
     "card": r"(?<![\d.])(?:\d{4}(?P<four>[ -])\d{4}(?P=four)\d{4}(?P=four)\d{4}"
             r"|\d{4}(?P<six>[ -])\d{6}(?P=six)\d{5}|\d{13,19})(?![\d])",
@@ -117,17 +120,31 @@ def _day(text: str, key: bytes) -> str | None:
     return None
 
 
-def _social(text: str, key: bytes) -> str | None:
+def _is_social(text: str) -> bool:
     area, group, serial = text.split("-")
-    if area in ("000", "666") or area >= "900" or group == "00" or serial == "0000":
+    return area not in ("000", "666") and area < "900" and group != "00" and serial != "0000"
+
+
+def _social(text: str, key: bytes) -> str | None:
+    if not _is_social(text):
         return None
-    return _spelled(text, [_DIGITS], key)
+    while True:  # on along the permutation to the next valid number
+        text = _spelled(text, [_DIGITS], key)
+        if _is_social(text):
+            return text
+
+
+@lru_cache(maxsize=None)
+def _kin(block: int, kind: str) -> str:
+    """The letters of one kind (lower or upper case, or without case) among 128 neighbours in Unicode."""
+    return "".join(c for c in map(chr, range(128 * block, 128 * block + 128)) if unicodedata.category(c) == kind)
 
 
-def _mail(text: str, key: bytes) -> str:
+def _mail(text: str, key: bytes) -> str | None:
     name, host = text.split("@")
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    return _spelled(name, [_DIGITS, letters, letters.upper()], key) + "@" + host
+    kinds = {(ord(c) // 128, unicodedata.category(c)) for c in name if c.isalpha()}
+    new = _spelled(name, [_DIGITS, *(_kin(*kind) for kind in sorted(kinds))], key)
+    return None if new == name else new + "@" + host
 
 
 def _token(text: str, key: bytes) -> str:
@@ -162,8 +179,9 @@ def pseudonymise_documents(documents: DataFrame, key: str) -> DataFrame:
     """doc_id, text and replaced (how many pseudonyms) of every row, over its whole text.
 
     A NULL text stays NULL and an empty one empty; repeated rows come out alike; numbers
-    that fail their validation stay as they are. Only doc_id and text are read. Rows are
-    worked on where they lie, without a shuffle.
+    that fail their validation stay as they are. An empty table gives no rows, and a very long
+    text takes time in line with its length. Only doc_id and text are read. Rows are worked on
+    where they lie, without a shuffle.
     """
     secret = hashlib.sha256(key.encode()).digest()
 

@@ -1,6 +1,6 @@
 """Web addresses judged by rules, and by links where no rule fits.
 
-Hosts link to hosts. Trust starts at hosts that an allow rule covers and flows along the
+Hosts link to hosts, and a host is tied to the domain above it, since one owner runs both. Trust starts at hosts that an allow rule covers and flows along the
 links, as a personalised PageRank; distrust starts at hosts that a block rule covers and
 flows against the links, from a bad host to those that link to it. A host that gathers
 more distrust than trust is blocked.
@@ -69,6 +69,18 @@ def host_links(pages: DataFrame) -> DataFrame:
     return rows.groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """source, target and links: every host with the domain above it, both ways, down to two labels."""
+    labels = F.split("host", r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.struct(
+        F.array_join(F.slice(labels, i, F.size(labels)), ".").alias("a"),
+        F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("b")))
+    named = hosts.where((F.size(labels) > 2) & ~F.col("host").rlike(r"^[\d.:]*$"))
+    pairs = named.select(F.explode(F.slice(above, 1, F.size(labels) - 2)).alias("p")).select("p.a", "p.b").distinct()
+    one = F.lit(1).cast("long").alias("links")
+    return pairs.select(F.col("a").alias("source"), F.col("b").alias("target"), one).union(pairs.select("b", "a", one))
+
+
 def spread(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: float = 0.85) -> DataFrame:
     """host and score after `steps` rounds of PageRank that restarts at `seeds` (host, start).
 
@@ -98,14 +110,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshol
     The longest fitting rule decides. Without one, a host is blocked when its distrust
     exceeds `threshold` times its trust; hosts that no link ties to a seed have neither and
     are allowed, as are NULL urls and urls without a host. Seeds are hosts with pages that a
-    rule covers, each weighted by its share of them; trust and distrust add up to 1 each. Repeated pages count each time; other
-    columns may have any name.
+    rule covers, each weighted by its share of them; trust and distrust add up to 1 each.
+    Repeated pages count each time; an empty table gives no rows; a very long html is read
+    whole; other columns may have any name.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("fits", longest_rule(rules))
     hosts = judged.groupBy("host").agg(
         *(F.avg(F.when(F.col("fits.verdict") == v, 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block")))
-    links = cut(host_links(pages))
+    links = cut(host_links(pages).union(domain_links(hosts)).groupBy("source", "target").agg(
+        F.sum("links").alias("links")))
     scores = None
     for verdict, name, ends in (("allow", "trust", ("source", "target")), ("block", "distrust", ("target", "source"))):
         seeds = hosts.where(F.col(verdict) > 0)
