@@ -83,9 +83,10 @@ def draw_blocks(sources: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
 
 
 def words_taken(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken: what the mix takes of each row.
+    """doc_id, source, size, source_size, target, taken and first_shard: what the mix takes of each row.
 
-    `taken` counts words as often as they are taken. Sizes are in words; NULL and empty
+    `taken` counts words as often as they are taken, over all shards that drew a block with
+    them; `first_shard` is the first of these, NULL if there is none. Sizes are in words; NULL and empty
     texts have none and give none. Rows without a source form the last source, repeated
     rows are laid out one after the other, and the same input gives the same mix. A target
     is met to about half a block.
@@ -96,7 +97,8 @@ def words_taken(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     placed = cut(placed_within(sized, "source", ["key", "doc_id", "size"], "size").drop("total", "key"))
     sources = _sources(placed, mixture)
     rows = placed.join(sources.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
-    uses = draw_blocks(sources, mixture).groupBy("number", "block").agg(F.count("*").alias("uses"))
+    uses = draw_blocks(sources, mixture).groupBy("number", "block").agg(
+        F.count("*").alias("uses"), F.min("shard").alias("shard"))
     b = mixture.block_words
     parts = rows.where("size > 0").select(
         "number", "before", "size",
@@ -105,11 +107,12 @@ def words_taken(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
         F.col("before"), F.col("block") * b)
     # Spark can't foresee how many slots the short list of sources grows into
     taken = parts.join(uses.hint("merge"), ["number", "block"]).groupBy("number", "before").agg(
-        F.sum(overlap * F.col("uses")).alias("taken"))
+        F.sum(overlap * F.col("uses")).alias("taken"), F.min("shard").alias("shard"))
     # a place holds one row with words; rows without words may share it and take nothing
     return rows.join(taken, ["number", "before"], "left").select(
         "doc_id", "source", "size", "source_size", "target",
-        F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"))
+        F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long").alias("taken"),
+        F.when(F.col("size") > 0, F.col("shard")).alias("first_shard"))
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
