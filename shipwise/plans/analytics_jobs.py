@@ -21,6 +21,7 @@ from shipwise.operators import (
     orders,
     release,
     replenishment,
+    slotting,
     storage,
 )
 from shipwise.sources.tables import Warehouse
@@ -263,3 +264,7 @@ def move_arrival_forecast(spark: SparkSession, root: str, as_of: datetime | None
     """Forecasts for the clock and the eight weeks before it, which show how good they are."""
     cfg = _cfg(as_of)
     return arrivals.move_arrival_forecast(_wh(spark, root), cfg, arrivals.weekly_clocks(cfg.as_of))
+
+
+def slotting_groups(spark: SparkSession, root: str) -> DataFrame:
+    return slotting.slotting_groups(_wh(spark, root), _cfg(None))
