@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shipwise.sources.sinks import shared_folder
+from shipwise.sources.sinks import fresh_path, shared_folder
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -16,3 +16,15 @@ def cut(df: DataFrame) -> DataFrame:
     """
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def cut_step(df: DataFrame) -> DataFrame:
+    """As `cut`, for one step of a loop whose result the next step starts from.
+
+    A checkpoint keeps Spark's estimate of its size. In a loop that joins, each step multiplies
+    the estimates of the last, and after a few steps planning takes longer than the work. A
+    written table has its real size.
+    """
+    path = fresh_path(df.sparkSession, "steps", "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.config import SITE_LABELS, ReportConfig
-from shipwise.functions.lineage import cut
+from shipwise.functions.lineage import cut, cut_step
 from shipwise.functions.running import running_within
 from shipwise.operators.decisions import pending_shipment_ids
 from shipwise.operators.shipments import lines_among, sendable_shipment_ids
@@ -58,7 +58,7 @@ def reserve_whole(needs: DataFrame, stock: DataFrame, sites: list[str], order: l
             *[F.bool_and(F.col(f"open{i}") & (left[i] >= F.col(f"before_wanted{i}"))).alias(f"sure{i}") for i in places])
         choice = F.coalesce(*[F.when(F.col(f"sure{i}"), F.lit(i)) for i in places],
                             F.when(~reduce(lambda a, b: a | b, [F.col(f"may{i}") for i in places]), F.lit(-1)))
-        verdicts = cut(verdicts.select("shipment_id", choice.alias("choice"), *[f"may{i}" for i in places]))
+        verdicts = cut_step(verdicts.select("shipment_id", choice.alias("choice"), *[f"may{i}" for i in places]))
         settled.append(verdicts.where("choice IS NOT NULL").select("shipment_id", "choice"))
         if verdicts.where("choice IS NULL").isEmpty():
             break
@@ -66,7 +66,7 @@ def reserve_whole(needs: DataFrame, stock: DataFrame, sites: list[str], order: l
         rows = rows.join(verdicts, "shipment_id", "left").where("choice IS NULL OR choice >= 0").select(
             *[F.coalesce("place", "choice").alias(c) if c == "place"
               else F.coalesce(f"may{c[4:]}", c).alias(c) if c.startswith("open") else F.col(c) for c in columns])
-        rows = cut(rows)
+        rows = cut_step(rows)
     return reduce(DataFrame.union, settled).select(
         "shipment_id", F.get(F.array(*map(F.lit, sites)), F.when(F.col("choice") >= 0, F.col("choice"))).alias("site"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
-from shipwise.functions.lineage import cut
+from shipwise.functions.lineage import cut, cut_step
 from shipwise.functions.running import global_running_sum
 from shipwise.operators.docks import pick_locations
 from shipwise.sources.tables import Warehouse
@@ -30,35 +30,41 @@ def joint_shipments(shipped: DataFrame, groups: DataFrame) -> int:
     return held.agg(F.sum(F.col("n") * (F.col("n") - 1) / 2)).head()[0] or 0
 
 
-def improve(shipped: DataFrame, groups: DataFrame, size: int, turn: int) -> DataFrame:
-    """`groups` (sku, group_id) after swaps that each bring together more than they part.
+def improve(shipped: DataFrame, groups: DataFrame, turn: int) -> DataFrame:
+    """`groups` (sku, group_id) after swaps of two products that each bring together more than they part.
 
-    Half of the groups give products away this turn and half take them in. A product goes
-    where it ships with most others, and the one it replaces there takes its old place. The
-    replaced one may lose every tie it has, twice over, and the swap must still gain; so all
-    swaps of a turn can be made at once without spoiling each other.
+    Half of the groups give this turn and half take. Each taking group asks for the product that
+    gains most by joining it, and gives up the one whose leaving costs least. A group takes part
+    in one swap a turn, so the gains add up exactly and no swap spoils another.
     """
-    taking = F.pmod(F.xxhash64("other", F.lit(turn)), F.lit(2)) == 0
     ties = cut(affinities(shipped, groups))
-    own = F.sum(F.when(F.col("group_id") == F.col("other"), F.col("joint"))).alias("own")
-    best = F.max_by(F.struct("other", "joint"), F.when(taking & (F.col("group_id") != F.col("other")), F.struct("joint", "other")))
-    products = groups.join(ties.groupBy("sku").agg(own, F.sum("joint").alias("all"), best.alias("best")), "sku", "left")
-    gives = F.pmod(F.xxhash64("group_id", F.lit(turn)), F.lit(2)) == 1
-    gain = F.col("best.joint") - F.coalesce("own", F.lit(0))
-    cost = F.coalesce("own", F.lit(0)) + 2 * F.coalesce("all", F.lit(0))
-
-    def ranked(df: DataFrame, group: str, *order: F.Column) -> DataFrame:
-        return df.withColumn("nth", F.row_number().over(Window.partitionBy(group).orderBy(*order, "sku"))).where(
-            F.col("nth") <= size)
-
-    movers = ranked(products.where(gives).select("sku", F.col("group_id").alias("left"), F.col("best.other").alias(
-        "group_id"), gain.alias("gain")).where("gain > 0"), "group_id", F.desc("gain"))
-    replaced = ranked(products.where(~gives).select(F.col("sku"), "group_id", cost.alias("cost")), "group_id", F.asc("cost"))
-    swaps = movers.join(replaced.withColumnRenamed("sku", "replaced"), ["group_id", "nth"]).where("gain > cost")
-    moved = swaps.select(F.explode(F.array(
-        F.struct("sku", F.col("group_id").alias("to")), F.struct(F.col("replaced").alias("sku"), F.col("left").alias("to"))
+
+    def takes(group: str) -> F.Column:
+        return F.pmod(F.xxhash64(group, F.lit(turn)), F.lit(2)) == 0
+
+    def first(df: DataFrame, group: str, gain: str) -> DataFrame:
+        order = Window.partitionBy(group).orderBy(F.desc(gain), "sku")
+        return df.withColumn("nth", F.row_number().over(order)).where("nth = 1").drop("nth")
+
+    own = ties.where("group_id = other").select("sku", F.col("joint").alias("own"))
+    wishes = ties.where(~takes("group_id") & takes("other")).join(own, "sku").select(
+        "sku", F.col("group_id").alias("giver"), F.col("other").alias("group_id"), (F.col("joint") - F.col("own")).alias("gain"))
+    movers = cut(first(first(wishes.where("gain > 0"), "group_id", "gain"), "giver", "gain").withColumnRenamed("sku", "mover"))
+
+    # what each product of the taking group would gain by going the other way
+    there = ties.select("sku", F.col("other").alias("giver"), "joint")
+    members = groups.join(F.broadcast(movers), "group_id").join(own, "sku", "left").join(there, ["sku", "giver"], "left")
+    with_mover = shipped.join(F.broadcast(movers.select(F.col("mover").alias("sku"), "mover", "group_id")), "sku").select(
+        "shipment_id", "mover", "group_id")
+    both = shipped.join(groups, "sku").join(with_mover, ["shipment_id", "group_id"]).groupBy("sku", "mover").agg(
+        F.count("*").alias("both"))
+    parts = {c: F.coalesce(c, F.lit(0)) for c in ("own", "joint", "both")}
+    swaps = members.join(both, ["sku", "mover"], "left").withColumn(
+        "total", F.col("gain") + parts["joint"] - parts["own"] - 2 * parts["both"])
+    moved = first(swaps.where("total > 0"), "group_id", "total").select(F.explode(F.array(
+        F.struct(F.col("mover").alias("sku"), F.col("group_id").alias("to")), F.struct("sku", F.col("giver").alias("to"))
     )).alias("m")).select("m.*")
-    return cut(groups.join(moved, "sku", "left").select("sku", F.coalesce("to", "group_id").alias("group_id")))
+    return cut_step(groups.join(moved, "sku", "left").select("sku", F.coalesce("to", "group_id").alias("group_id")))
 
 
 def slotting_groups(wh: Warehouse, cfg: ReportConfig, size: int = 50, turns: int = 4) -> DataFrame:
@@ -74,5 +80,5 @@ def slotting_groups(wh: Warehouse, cfg: ReportConfig, size: int = 50, turns: int
     placed = global_running_sum(counts, [F.desc("n"), F.asc("sku")], "one", "nth")
     groups = cut(placed.select("sku", F.expr(f"(nth - 1) div {size}").alias("group_id")))
     for turn in range(turns):
-        groups = improve(shipped, groups, size, turn)
+        groups = improve(shipped, groups, turn)
     return groups

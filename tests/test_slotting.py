@@ -25,8 +25,8 @@ def test_every_turn_brings_more_joint_shipments_together(spark):
     shipped = spark.createDataFrame([(i, s) for i, skus in shipments.items() for s in skus], "shipment_id long, sku long")
     groups = spark.createDataFrame([(s, s // 10) for s in range(80)], "sku long, group_id long")  # 20 never ship
     scores = [_score(shipments, {r.sku: r.group_id for r in groups.collect()})]
-    for turn in range(3):
-        groups = slotting.improve(shipped, groups, 10, turn)
+    for turn in range(4):
+        groups = slotting.improve(shipped, groups, turn)
         found = {r.sku: r.group_id for r in groups.collect()}
         assert len(found) == 80 and set(Counter(found.values()).values()) == {10}
         scores.append(_score(shipments, found))
