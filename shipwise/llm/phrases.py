@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from shipwise.llm.rolling import hash_stretches, mixed
 from shipwise.llm.text import whole_text
 
 #: Bytes of text in one shard's index; a longer text has a shard of its own.
-SHARD = 1 << 23
+SHARD = 1 << 22
 #: Bits of the map of frequent pairs (8 MB).
 MAP_BITS = 1 << 26
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -129,17 +130,21 @@ def _bit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
     """a, b and n: how often word b follows word a; b is 0 for a word's own count."""
-    def count(batches: Iterator) -> Iterator:
+    def rows(found: tuple[ShardIndex, list]):
         import pyarrow as pa
 
-        for shard, _ in _shards(batches):
-            low, size = shard.words()
-            last, first, _, pairs = shard.extend_left(low, size)
-            names = shard.names.view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.append(names, names[first - shard.breaks])),
-                pa.array(np.append(np.zeros(len(names), np.int64), names[last])),
-                pa.array(np.append(size, pairs))], ["a", "b", "n"])
+        shard, _ = found
+        low, size = shard.words()
+        last, first, _, pairs = shard.extend_left(low, size)
+        names = shard.names.view(np.int64)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.append(names, names[first - shard.breaks])),
+            pa.array(np.append(np.zeros(len(names), np.int64), names[last])),
+            pa.array(np.append(size, pairs))], ["a", "b", "n"])
+
+    def count(batches: Iterator) -> Iterator:
+        # an index is gone before the next one is built
+        return map(rows, _shards(batches))
 
     return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
@@ -172,35 +177,40 @@ def _triple_counts(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """Three kinds of rows: a, b, c and n; a with its word and lang; lang with its words n."""
     bitmap = texts.sparkSession.sparkContext.broadcast(_frequent_map(frequent))
 
-    def count(batches: Iterator) -> Iterator:
+    def rows(found: tuple[ShardIndex, list]) -> list:
         import pyarrow as pa
 
-        for shard, langs in _shards(batches):
-            names, n = shard.names, shard.breaks
-            last, first, low, size = shard.extend_left(*shard.words())
-            kept = _known(bitmap.value, names[first - n], names[last])
-            last, first, low, size = last[kept], first[kept] - n, low[kept], size[kept]
-            pair, after, triples = shard.extend_right(low, size, 2)
-            after -= n
-            kept = _known(bitmap.value, names[last[pair]], names[after])
-            pair, after, triples = pair[kept], after[kept], triples[kept]
-            used = np.union1d(first, last)
-            at, data = shard.at[used], shard.data.tobytes()
-            spelled = [data[a:b].decode() for a, b in zip(shard.start[at].tolist(), shard.end[at].tolist(), strict=True)]
-            own = [langs[i] for i in shard.owner[at].tolist()]
-            totals: dict[str, int] = {}
-            for i, words in enumerate(np.bincount(shard.owner, minlength=len(langs)).tolist()):
-                totals[langs[i]] = totals.get(langs[i], 0) + words
-            a, b, c = (pa.array(names[x].view(np.int64)) for x in (first[pair], last[pair], after))
-            columns = ["a", "b", "c", "n", "word", "lang"]
-            for rows in ({"a": a, "b": b, "c": c, "n": pa.array(triples)},
-                         {"a": pa.array(names[used].view(np.int64)), "word": pa.array(spelled, pa.string()),
-                          "lang": pa.array(own, pa.string())},
-                         {"n": pa.array(list(totals.values()), pa.int64()), "lang": pa.array(list(totals), pa.string())}):
-                size = len(next(iter(rows.values())))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.get(k, pa.nulls(size, pa.string() if k in ("word", "lang") else pa.int64()))
-                     for k in columns], columns)
+        shard, langs = found
+        names, n = shard.names, shard.breaks
+        last, first, low, size = shard.extend_left(*shard.words())
+        kept = _known(bitmap.value, names[first - n], names[last])
+        last, first, low, size = last[kept], first[kept] - n, low[kept], size[kept]
+        pair, after, triples = shard.extend_right(low, size, 2)
+        after -= n
+        kept = _known(bitmap.value, names[last[pair]], names[after])
+        pair, after, triples = pair[kept], after[kept], triples[kept]
+        used = np.union1d(first, last)
+        at, data = shard.at[used], shard.data.tobytes()
+        spelled = [data[a:b].decode() for a, b in zip(shard.start[at].tolist(), shard.end[at].tolist(), strict=True)]
+        own = [langs[i] for i in shard.owner[at].tolist()]
+        totals: dict[str, int] = {}
+        for i, words in enumerate(np.bincount(shard.owner, minlength=len(langs)).tolist()):
+            totals[langs[i]] = totals.get(langs[i], 0) + words
+        a, b, c = (pa.array(names[x].view(np.int64)) for x in (first[pair], last[pair], after))
+        columns = ["a", "b", "c", "n", "word", "lang"]
+        out = []
+        for kind in ({"a": a, "b": b, "c": c, "n": pa.array(triples)},
+                     {"a": pa.array(names[used].view(np.int64)), "word": pa.array(spelled, pa.string()),
+                      "lang": pa.array(own, pa.string())},
+                     {"n": pa.array(list(totals.values()), pa.int64()), "lang": pa.array(list(totals), pa.string())}):
+            size = len(next(iter(kind.values())))
+            out.append(pa.RecordBatch.from_arrays(
+                [kind.get(k, pa.nulls(size, pa.string() if k in ("word", "lang") else pa.int64()))
+                 for k in columns], columns))
+        return out
+
+    def count(batches: Iterator) -> Iterator:
+        return chain.from_iterable(map(rows, _shards(batches)))
 
     return texts.mapInArrow(count, "a long, b long, c long, n long, word string, lang string")
 
