@@ -3,11 +3,14 @@
 Documents of equal shingle sets are joined first and go on as one set. Each run then hangs
 the sets into a tree: a set follows those of its shingles whose hash, mixed with the path
 so far, falls below 1 / (0.8 x its size), so that two sets of similarity 0.8 share a path
-on average, while others soon part. Small buckets are compared by brute force, larger
-ones are first parted by their rarer shingles, which loses no link. Runs with other hashes
-are added until a pair at the threshold is found with the target probability. A bucket that
-won't part (thousands of near copies) is compared in pairs of blocks, so no task holds it
-whole.
+on average, while others soon part. Small buckets are compared by brute force, larger ones
+follow further paths. Runs with other hashes are added until a pair at the threshold is
+found with the target probability.
+
+Near copies share their paths at every depth, so thousands of them never part. They gather
+around a middle instead, the shingles that most of them hold. Jaccard distance obeys the
+triangle inequality: sets within half the allowed distance of the middle are all linked with
+each other, and with none beyond one and a half times of it. Neither is compared pair by pair.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipwise.functions.lineage import cut
+from shipwise.functions.lineage import cut, cut_step
 from shipwise.llm.components import connected_components
 from shipwise.llm.text import whole_text, words
 
@@ -31,8 +34,9 @@ class JoinSettings:
     similarity: float = 0.8
     recall: float = 0.99
     small_bucket: int = 500
-    max_depth: int = 4
+    max_depth: int = 3
     block: int = 1000
+    further_paths: int = 3
 
     @property
     def runs(self) -> int:
@@ -132,17 +136,65 @@ def _roots(links: np.ndarray) -> np.ndarray:
         root = new
 
 
-def compare_groups(rows: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Compare the sets of each group: `group`, `id`, `copies`, `shingles` and `members`.
+def _zones(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Large groups (`group`, `id`, `members`) with `copies`, `shingles` and `zone` of each set.
+
+    Zone 0 lies within half the allowed distance of the group's middle, zone 2 beyond one
+    and a half times of it. Any middle gives right zones; that of some 16 sets serves well.
+    """
+    some = cut_step(groups.where(F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / 16)) == 0).select("group", "id"))
+    held = sets.join(some, "id").groupBy("group").agg(
+        F.count("*").cast("int").alias("n"), F.sort_array(F.flatten(F.collect_list("shingles"))).alias("held"))
+    most = F.filter("held", lambda x, i: x == F.get("held", i + F.floor(F.col("n") / 2).cast("int")))
+    middles = cut_step(held.select("group", F.array_distinct(most).alias("middle")))
+
+    middle = F.coalesce("middle", F.array().cast("array<int>"))
+    both = F.size(F.array_intersect("shingles", middle))
+    distance = 1 - both / (F.size("shingles") + F.size(middle) - both)
+    allowed = 1 - settings.similarity
+    zone = F.when(distance <= 0.5 * allowed - 1e-6, 0).when(distance <= 1.5 * allowed + 1e-6, 1).otherwise(2)
+    return sets.join(groups, "id").join(middles, "group", "left").select(
+        "group", "id", "copies", "shingles", zone.cast("long").alias("zone"))
+
+
+def _measured(zoned: DataFrame) -> DataFrame:
+    """The sets of large groups with how many sets each zone of their group holds."""
+    inner = F.col("zone") == 0
+    counts = zoned.groupBy("group").agg(
+        *(F.count_if(F.col("zone") == i).alias(f"zone{i}") for i in range(3)),
+        F.min(F.when(inner, F.col("id"))).alias("root"), F.sum(F.when(inner, F.col("copies"))).alias("inner_copies"))
+    return zoned.join(counts, "group").select(
+        "group", "id", "zone", "zone0", "zone1", "zone2", "root", (F.col("inner_copies") - F.col("copies")).alias("links"))
+
+
+def _unmeasured(groups: DataFrame) -> DataFrame:
+    """Small groups in the columns of `_measured`: all their sets are compared."""
+    none = F.lit(0).cast("long")
+    return groups.select(
+        "group", "id", F.lit(1).cast("long").alias("zone"), none.alias("zone0"), F.col("members").alias("zone1"),
+        none.alias("zone2"), F.lit(None).cast("long").alias("root"), none.alias("links"))
+
+
+def compare_groups(groups: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Compare the sets of each group, given with their zones.
 
     Gives for every set that has a link its id, a linked `root` and `links`, the copies
-    of the sets linked with it. A group of more than one block is dealt out as pairs of
-    blocks, so `id` may come several times, with links to add up.
+    of the sets linked with it. Sets of zone 0 are linked with each other as they are; all
+    other pairs but those of zones 0 and 2 are compared. Zones of more than one block are
+    dealt out as pairs of blocks, so `id` may come several times, with links to add up.
     """
-    blocks = F.ceil(F.col("members") / settings.block).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rows = rows.withColumns({"blocks": blocks, "block": own})
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    sure = groups.where("zone = 0 and zone0 > 1").select("id", "root", "links")
+    blocks = [F.ceil(F.col(f"zone{i}") / settings.block).cast("int") for i in range(3)]
+    ends = [F.lit(0), blocks[0], blocks[0] + blocks[1], blocks[0] + blocks[1] + blocks[2]]
+
+    def by_zone(*values: Column) -> Column:
+        return F.when(F.col("zone") == 0, values[0]).when(F.col("zone") == 1, values[1]).otherwise(values[2])
+
+    rows = groups.select(
+        "group", "id", (by_zone(*ends[:3]) + F.pmod(F.xxhash64("id"), by_zone(*blocks)).cast("int")).alias("block"),
+        by_zone(ends[1], ends[0], ends[1]).alias("first"), by_zone(ends[2], ends[3], ends[3]).alias("end"))
+    rows = rows.where("first < end").join(sets, "id")
+    rows = rows.withColumn("other", F.explode(F.sequence(F.col("first"), F.col("end") - 1)))
     rows = rows.select(
         "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "block", "id", "copies", "shingles")
@@ -190,7 +242,8 @@ def compare_groups(rows: DataFrame, settings: JoinSettings) -> DataFrame:
             yield tabled(compared(*held))
 
     keys = ["group", "low", "high"]
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "id long, root long, links long")
+    rows = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return sure.union(rows.mapInArrow(compare, "id long, root long, links long"))
 
 
 def _counted(rows: DataFrame) -> DataFrame:
@@ -205,47 +258,43 @@ def _counted(rows: DataFrame) -> DataFrame:
     return cut(rows.join(sizes.select("path", "members"), "path"))
 
 
-def _parted(large: DataFrame, sets: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFrame]:
-    """Large buckets that are best compared whole, and the parts of the others.
+def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The small buckets, and what large ones come down to, as groups to compare.
 
-    The shingles of a bucket are put in one order, common ones last. Two sets at the
-    threshold differ in so few that they share one of their first, so a set goes to the
-    parts of those only and no link is lost. Near copies share these as well: where the
-    parts would take as much work as the bucket, it stays whole.
+    The sets near the middle of a large bucket are one group. All but the innermost go on
+    along further paths as well, where they may meet sets that lie farther off. Buckets that
+    are still large at the greatest depth are compared whole.
     """
-    slices = F.ceil(F.col("members") / settings.block).cast("int")
-    rows = large.join(sets.select("id", "shingles"), "id").withColumn(
-        "slice", F.pmod(F.xxhash64("id"), slices).cast("int"))
-    # one slice tells well enough what is common; links are found in any order
-    common = (
-        rows.where("slice = 0").select("path", "members", F.explode("shingles").alias("shingle"))
-        .groupBy("path", "members", "shingle").agg(F.count("*").alias("n")).where(F.col("n") > settings.block // 100)
-        .groupBy("path", "members").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-        .select("path", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                F.col("common.shingle").alias("common"))
-    )
-    last = F.coalesce("common", F.array().cast("array<int>"))
-    ordered = F.concat(F.sort_array(F.array_except("shingles", last)), F.array_intersect(last, F.col("shingles")))
-    first = F.floor((1 - settings.similarity) * F.size("shingles") + 1e-3).cast("int") + 1
-    found = cut(rows.join(common, ["path", "slice"], "left").select(
-        "id", "path", "members", F.explode(F.slice(ordered, F.lit(1), first)).alias("shingle")))
-    work = found.groupBy("path", "members", "shingle").agg(F.count("*").alias("n")).groupBy("path", "members").agg(
-        F.sum(F.when(F.col("n") > 1, F.col("n") * F.col("n")).otherwise(0)).alias("work"))
-    worth = cut(work.where(2 * F.col("work") < F.col("members") * F.col("members")).select("path"))
-    parts = found.join(worth, "path", "left_semi").select("id", F.xxhash64("path", "shingle").alias("path"))
-    return large.join(worth, "path", "left_anti"), _counted(parts)
-
-
-def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The small buckets, and the large ones in parts where that saves work, else whole."""
     small = F.col("members") <= settings.small_bucket
-    done, large = buckets.where(small), buckets.where(~small)
-    for _ in range(1, settings.max_depth):
+    buckets = buckets.withColumnRenamed("path", "group")
+    done = _unmeasured(buckets.where(small))
+    for depth in range(1, settings.max_depth + 1):
+        large = cut_step(buckets.where(~small))
         if large.isEmpty():
             break
-        whole, parts = _parted(large, sets, settings)
-        done, large = done.union(whole).union(parts.where(small)), parts.where(~small)
-    return done.union(large).withColumnRenamed("path", "group")
+        zoned = _zones(large, sets, settings)
+        if depth == settings.max_depth:
+            return done.union(_measured(cut(zoned.drop("shingles"))))
+        seeds = [100 * depth + i for i in range(settings.further_paths)]
+        zoned = cut(follow_paths(zoned.withColumn("path", F.col("group")), settings.similarity, seeds))
+        done = done.union(_measured(zoned.drop("paths").where("zone < 2")))
+        buckets = _counted(zoned.where("zone > 0").select("id", F.explode("paths").alias("path"))).withColumnRenamed(
+            "path", "group")
+        done = done.union(_unmeasured(buckets.where(small)))
+    return done
+
+
+def _whole_classes(classes: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Every class as one group to compare."""
+    sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
+    groups = classes.join(sizes, "component").select(
+        F.col("component").alias("group"), F.col("node").alias("id"), "members")
+    small = F.col("members") <= settings.block
+    large = cut_step(groups.where(~small))
+    done = _unmeasured(groups.where(small))
+    if large.isEmpty():
+        return done
+    return done.union(_measured(cut(_zones(large, sets, settings).drop("shingles"))))
 
 
 def near_duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -273,13 +322,11 @@ def near_duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSe
         members.where("doc_id = id").groupBy("id").agg(F.max("copies").alias("copies")), "id")
     sets = cut(shingled.select("doc_id", "shingles").join(gathered, F.col("doc_id") == F.col("id")).select(
         "id", "copies", "shingles").dropDuplicates(["id"]))
-    rows = _split_large(buckets, sets, settings).join(sets, "id")
-    edges = compare_groups(rows, settings).select(F.col("id").alias("a"), F.col("root").alias("b"))
+    edges = compare_groups(_split_large(buckets, sets, settings), sets, settings).select(
+        F.col("id").alias("a"), F.col("root").alias("b"))
     classes = cut(connected_components(edges))
 
-    sizes = classes.groupBy("component").agg(F.count("*").alias("members"))
-    rows = classes.join(sizes, "component").join(sets, F.col("node") == F.col("id"))
-    links = compare_groups(rows.withColumnRenamed("component", "group"), settings).groupBy("id").agg(
+    links = compare_groups(_whole_classes(classes, sets, settings), sets, settings).groupBy("id").agg(
         F.sum("links").alias("links"))
     found = classes.join(links, F.col("node") == F.col("id"), "left").select("node", "component", "links")
     own = members.join(found, F.col("id") == F.col("node"), "left").select(
@@ -296,7 +343,9 @@ def one_of_each_class(documents: DataFrame, settings: JoinSettings = JoinSetting
     Rows without a doc_id can't be told apart by it and stay, but for repeated ones.
     """
     classes = near_duplicate_classes(documents, settings)
-    first = classes.where("doc_id <=> class_id").select(F.col("doc_id").alias("_first")).distinct()
+    # rows without a doc_id match none of these and stay
+    own = classes.groupBy(F.col("doc_id").alias("_other")).agg(F.max(F.col("doc_id") == F.col("class_id")).alias("own"))
+    others = own.where("not own").select("_other")
     rows = documents.select("doc_id", "text", F.struct("*").alias("_row"))
-    kept = rows.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    kept = rows.join(others, F.col("doc_id") == F.col("_other"), "left_anti")
     return kept.dropDuplicates(["doc_id", "text"]).select("_row.*")

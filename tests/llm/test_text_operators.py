@@ -86,6 +86,22 @@ def test_groups_of_near_copies_above_the_bucket_size_stay_whole(spark):
     assert sum(found[i] == (i - i % 2, 1) for i, _ in rows if i >= 5000) >= 118
 
 
+def test_links_of_loose_groups_of_near_copies_match_brute_force(spark):
+    rng, texts = random.Random(5), []
+    for base in (_prose(301, 150), _prose(302, 150)):
+        for i in range(70):
+            copy = base.split()
+            for _ in range(rng.choice([0, 1, 1, 2, 4, 7])):
+                copy[rng.randrange(150)] = f"edit{rng.randrange(10**6)}"
+            texts += [" ".join(copy)] * (1 + i % 2)
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    links = [sum(len(x & y) >= 0.8 * len(x | y) for y in sets) - 1 for x in sets]
+    settings = near_duplicates.JoinSettings(small_bucket=20, block=25)
+    got = near_duplicates.near_duplicate_classes(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), settings)
+    assert {r.doc_id: r.n_links for r in got.collect()} == dict(enumerate(links))
+
+
 def test_packed_ids_make_up_each_text(documents, spark):
     from tokenizers import Tokenizer
 
