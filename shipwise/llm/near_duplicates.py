@@ -261,9 +261,9 @@ def _counted(rows: DataFrame) -> DataFrame:
 def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The small buckets, and what large ones come down to, as groups to compare.
 
-    The sets near the middle of a large bucket are one group. All but the innermost go on
-    along further paths as well, where they may meet sets that lie farther off. Buckets that
-    are still large at the greatest depth are compared whole.
+    The sets near the middle of a large bucket are one group. If more than a block of sets lie
+    farther off, all but the innermost go on along further paths, where those that are alike
+    meet. Buckets that are still large at the greatest depth are compared whole.
     """
     small = F.col("members") <= settings.small_bucket
     buckets = buckets.withColumnRenamed("path", "group")
@@ -277,9 +277,13 @@ def _split_large(buckets: DataFrame, sets: DataFrame, settings: JoinSettings) ->
             return done.union(_measured(cut(zoned.drop("shingles"))))
         seeds = [100 * depth + i for i in range(settings.further_paths)]
         zoned = cut(follow_paths(zoned.withColumn("path", F.col("group")), settings.similarity, seeds))
-        done = done.union(_measured(zoned.drop("paths").where("zone < 2")))
-        buckets = _counted(zoned.where("zone > 0").select("id", F.explode("paths").alias("path"))).withColumnRenamed(
-            "path", "group")
+        groups = cut(_measured(zoned.drop("paths")))
+        # a block of far sets costs less to compare than further paths for all the others
+        parted = F.col("zone2") > settings.block
+        done = done.union(groups.where(~parted | (F.col("zone") < 2)).withColumn(
+            "zone2", F.when(parted, 0).otherwise(F.col("zone2")).cast("long")))
+        onward = zoned.join(groups.where(parted & (F.col("zone") > 0)).select("group", "id"), ["group", "id"], "left_semi")
+        buckets = _counted(onward.select("id", F.explode("paths").alias("path"))).withColumnRenamed("path", "group")
         done = done.union(_unmeasured(buckets.where(small)))
     return done
 
