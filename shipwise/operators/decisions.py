@@ -131,29 +131,36 @@ def split_plan(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
         F.size(used).alias("sites_used"))
 
 
-def stock_allocation(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
-    """Each product's site stock shared out between the pending queue shipments that need it.
+def share_stock(wh: Warehouse, cfg: ReportConfig, shipments: DataFrame) -> DataFrame:
+    """Each product's site stock shared out between `shipments`: their units needed and allocated.
 
-    Shipments are served by their earliest promised delivery, those without a promise
+    Shipments are served by their earliest promised delivery (`due`), those without a promise
     last, then by id. A running total of the units needed before each shipment tells what
     is left for it; the total is taken in ranges, so a product on most shipments is no
-    burden to one task. `shipment_covered` tells whether all products of a shipment are.
+    burden to one task.
     """
-    shipments = pending_shipment_ids(wh, cfg)
     units = F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0))
     needs = lines_among(wh, shipments).groupBy("shipment_id", "sku").agg(
         F.sum(units).cast("long").alias("units_needed"))
     due = wh.proship_shipment_lookup.join(shipments, "shipment_id", "left_semi").groupBy("shipment_id").agg(
-        F.min("expected_delivery_date").alias("_due"))
-    order = [F.col("sku").asc(), F.col("_due").asc_nulls_last(), F.col("shipment_id").asc()]
+        F.min("expected_delivery_date").alias("due"))
+    order = [F.col("sku").asc(), F.col("due").asc_nulls_last(), F.col("shipment_id").asc()]
     queued = global_running_sum(needs.join(due, "shipment_id", "left"), order, "units_needed", "_through")
     before = F.col("_through") - F.col("units_needed")
     starts = queued.groupBy("sku").agg(F.min(before).alias("_start"))
     supply = site_stock(wh, cfg).select("sku", F.greatest(available_units(cfg), F.lit(0)).alias("_supply"))
     left = F.coalesce("_supply", F.lit(0)) - (before - F.col("_start"))
-    shared = queued.join(starts, "sku").join(supply, "sku", "left").select(
-        "shipment_id", "sku", "units_needed",
+    return queued.join(starts, "sku").join(supply, "sku", "left").select(
+        "shipment_id", "sku", "due", "units_needed",
         F.greatest(F.least(F.col("units_needed"), left), F.lit(0)).cast("long").alias("units_allocated"))
+
+
+def stock_allocation(wh: Warehouse, cfg: ReportConfig) -> DataFrame:
+    """Each product's site stock shared out between the pending queue shipments that need it.
+
+    `shipment_covered` tells whether all products of a shipment get what they need.
+    """
+    shared = share_stock(wh, cfg, pending_shipment_ids(wh, cfg))
     covered = shared.groupBy("shipment_id").agg(
         F.bool_and(F.col("units_allocated") == F.col("units_needed")).alias("shipment_covered"))
     return shared.join(covered, "shipment_id").select(

@@ -149,6 +149,7 @@ def moving_stock(wh: Warehouse, cfg: ReportConfig, skus: DataFrame | None = None
             F.coalesce("parent_name", F.lit(cfg.unnamed_dock)).alias("dock"),
             F.col("parent_id").alias("dock_id"),
             "sku",
+            "container_key",
             F.col("quantity").alias("units"),
             "tasks",
             F.col("id").alias("stock_id"),

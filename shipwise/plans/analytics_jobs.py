@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipwise.config import ReportConfig
 from shipwise.operators import (
     arrivals,
+    awaited,
     decisions,
     demand,
     inventory,
@@ -260,6 +261,10 @@ def site_rebalance_plan(spark: SparkSession, root: str, as_of: datetime | None =
     return release.site_rebalance_plan(_wh(spark, root), _cfg(as_of))
 
 
+def awaited_dock_units(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
+    return awaited.awaited_dock_units(_wh(spark, root), _cfg(as_of))
+
+
 def move_arrival_forecast(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """Forecasts for the clock and the eight weeks before it, which show how good they are."""
     cfg = _cfg(as_of)
