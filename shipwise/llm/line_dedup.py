@@ -3,7 +3,8 @@
 How often a line occurs says little until it is set against the size of its site. Pages
 are grouped by site, each line's pages are divided by the pages of the site, and lines
 above a ratio are cut from every page of that site. Copies of a page count as one, or its own
-text would pass for boilerplate. A line that many sites share, each on few of its pages, stays.
+text would pass for boilerplate; pages of one template, each with a line of its own, count each.
+A line that many sites share, each on few of its pages, stays.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from shipwise.llm.text import BLANKS, whole_text, words
 
 #: Word triples that stand for a page's text when it is compared with others.
 MARKS = 16
+#: Word triples that stand for a line. An edited word changes three, so a line with two of them
+#: edited still shares one with its original.
+LINE_MARKS = 7
+#: Words from which on a line can be a page's own text.
+OWN_WORDS = 8
 
 
 def _line_key(line: Column) -> Column:
@@ -26,28 +32,54 @@ def _has_words(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS)) != ""
 
 
+def _least_triples(of: Column, n: int) -> Column:
+    """The `n` distinct word triples of least hash in an array of words, each hashed with the site."""
+    triples = F.transform(of, lambda w, i: F.xxhash64("site", w, F.get(of, i + 1), F.get(of, i + 2)))
+    return F.slice(F.sort_array(F.array_distinct(triples)), 1, n)
+
+
+def _pages_with_own_text(alike: DataFrame) -> DataFrame:
+    """Of pages that resemble others, the `page`s with a line that is no version of another page's line.
+
+    `alike` has page, site and lines. Each different line counts once, however many pages carry it.
+    """
+    lines = alike.select("site", "page", F.explode("lines").alias("line")).groupBy("site", "line.key").agg(
+        F.count("*").alias("carriers"), F.first("page").alias("page"), F.first("line.marks").alias("marks"))
+    marks = lines.select("page", "key", F.size("marks").alias("size"), (F.col("carriers") == 1).alias("once"),
+                         F.explode("marks").alias("mark"))
+    single = marks.groupBy("mark").agg(F.count("*").alias("n"), *[F.first(c).alias(c) for c in (
+        "page", "key", "size", "once")]).where("n = 1 AND once")
+    return single.groupBy("page", "key", "size").count().where("count = size").select("page").distinct()
+
+
 def line_carriers(documents: DataFrame, site: str = "source") -> DataFrame:
     """Per site and line key, its `carriers` and the site's `pages`, where copies count once.
 
     Equal texts are one page. Of the others, each page counts as 1 / n if n pages of its site
     share two thirds of its text, so a group of near copies adds up to about one page, and
     only lines amid different texts gather carriers. What pages share is told by the word
-    triples of least hash, which near copies have in common.
+    triples of least hash, which near copies have in common. Pages that share a long template
+    resemble each other too. They are compared again line by line: a page with a line of
+    `OWN_WORDS` words or more that isn't an edited line of another page counts in full.
     """
-    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_words), _line_key))
-    triples = F.transform("words", lambda w, i: F.xxhash64("site", w, F.get("words", i + 1), F.get("words", i + 2)))
     texts = documents.select(F.col(site).alias("site"), whole_text().alias("text"))
-    pages = cut(texts.select("*", words(F.col("text")).alias("words")).select(
-        "site", F.xxhash64("site", "text").alias("page"), lines.alias("lines"),
-        F.slice(F.sort_array(F.array_distinct(triples)), 1, MARKS).alias("marks")).distinct())
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), _has_words), lambda x: F.struct(
+        _line_key(x).alias("key"), words(x).alias("words"))))
+    pages = cut(texts.select("*", words(F.col("text")).alias("words"), lines.alias("lines")).select(
+        "site", F.xxhash64("site", "text").alias("page"),
+        F.transform("lines", lambda x: F.struct(x["key"].alias("key"), F.when(
+            F.size(x["words"]) >= OWN_WORDS, _least_triples(x["words"], LINE_MARKS)).alias("marks"))).alias("lines"),
+        _least_triples(F.col("words"), MARKS).alias("marks")).distinct())
 
     marks = pages.select("page", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1")
-    alike = marks.join(shared, "mark").groupBy("page", "size").agg(
+    alike = cut(marks.join(shared, "mark").groupBy("page", "size").agg(
         F.sort_array(F.collect_list("n"), asc=False).alias("n")).select(
-        "page", F.get("n", F.floor(F.col("size") * 2 / 3).cast("int")).alias("alike"))
-    weighed = cut(pages.join(alike, "page", "left").select(
-        "site", "lines", (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
+        "page", F.get("n", F.floor(F.col("size") * 2 / 3).cast("int")).alias("alike")).where("alike > 1"))
+    own = _pages_with_own_text(pages.join(alike, "page", "left_semi"))
+    weights = alike.join(own, "page", "left_anti")
+    weighed = cut(pages.join(weights, "page", "left").select(
+        "site", F.col("lines.key").alias("lines"), (1 / F.coalesce("alike", F.lit(1))).alias("weight")))
     totals = weighed.groupBy("site").agg(F.sum("weight").alias("pages"))
     counts = weighed.select("site", "weight", F.explode("lines").alias("key")).groupBy("site", "key").agg(
         F.sum("weight").alias("carriers"))

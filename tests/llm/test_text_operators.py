@@ -194,6 +194,13 @@ def test_lines_of_copied_pages_stay(spark):
     assert _dropped(spark, rows) == {}
 
 
+def test_template_around_short_texts_goes(spark):
+    template = [_prose(70_000 + i, 12) for i in range(20)]
+    rows = [(i, "\n".join([*template[:10], _prose(i, 15), *template[10:]]), "s") for i in range(200)]
+    rows += [(i, "\n".join(_site_page(i)), "s") for i in range(200, 500)]
+    assert _dropped(spark, rows) == {i: 20 for i in range(200)}
+
+
 def test_adverts_on_few_pages_of_a_site_go(spark):
     # adverts on 2.3 and 5 % of the pages
     rows = [(i, "\n".join([*_site_page(i), *["Buy now"] * (i < 7), *["Call us today"] * (20 <= i < 35)]), "s")
