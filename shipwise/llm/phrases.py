@@ -24,7 +24,9 @@ from shipwise.llm.rolling import hash_stretches, mixed
 from shipwise.llm.text import whole_text
 
 #: Bytes of text in one shard's index; a longer text has a shard of its own.
-SHARD = 1 << 22
+SHARD = 1 << 20
+#: Texts of a batch that are taken out of it together.
+SLICE = 256
 #: Bits of the map of frequent pairs (8 MB).
 MAP_BITS = 1 << 26
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -111,7 +113,8 @@ def _shards(batches: Iterator) -> Iterator[tuple[ShardIndex, list]]:
         return ShardIndex(texts, np.array([seeds[lang] for lang in langs], np.uint64)), langs
 
     texts, langs, size = [], [], 0
-    for batch in batches:
+    slices = (batch.slice(i, SLICE) for batch in batches for i in range(0, batch.num_rows, SLICE))
+    for batch in slices:
         for text, lang in zip(batch.column("text").cast(pa.binary()).to_pylist(),
                               batch.column("lang").to_pylist(), strict=True):
             texts.append(text)
