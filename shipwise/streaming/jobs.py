@@ -21,7 +21,7 @@ from shipwise.streaming.tables import file_stream, read_batch, read_batches, run
 
 
 def shipment_state_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                          files_per_batch: int = 1) -> None:
+                          files_per_batch: int | None = 1) -> None:
     """Upsert shipment changes into the current-state table.
 
     Each batch keeps only its newest change per shipment; the reader keeps the
@@ -46,7 +46,7 @@ def read_shipment_state(spark: SparkSession, table: str) -> DataFrame:
 
 
 def keyed_ingest(spark: SparkSession, name: str, key: str, source: str, table: str, checkpoint: str,
-                 files_per_batch: int = 1) -> None:
+                 files_per_batch: int | None = 1) -> None:
     """Append rows of `name` whose `key` has not been seen before to the table at `table`.
 
     Spark's streaming deduplication keeps the seen keys in the checkpointed
@@ -64,13 +64,13 @@ def read_keyed(spark: SparkSession, name: str, table: str) -> DataFrame:
 
 
 def order_line_stream_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                             files_per_batch: int = 1) -> None:
+                             files_per_batch: int | None = 1) -> None:
     """Ingest order lines into the line table keyed by order_sku_id."""
     keyed_ingest(spark, "order_line", "order_sku_id", source, table, checkpoint, files_per_batch)
 
 
 def transaction_stream_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                              files_per_batch: int = 1) -> None:
+                              files_per_batch: int | None = 1) -> None:
     """Ingest task transactions into the clean event table keyed by id; late rows are kept."""
     keyed_ingest(spark, "inventory_transaction", "id", source, table, checkpoint, files_per_batch)
 
@@ -80,7 +80,7 @@ def transaction_stream_ingest(spark: SparkSession, source: str, table: str, chec
 
 def latest_transaction_stream(spark: SparkSession, source: str, tasks: DataFrame, staff: DataFrame,
                               table: str, checkpoint: str, cfg: ReportConfig | None = None,
-                              files_per_batch: int = 1) -> None:
+                              files_per_batch: int | None = 1) -> None:
     """Keep each live task's newest transaction by a known creator up to date.
 
     `tasks` (inventory_work_queue) and `staff` (administrators) are fixed
@@ -121,7 +121,7 @@ def read_latest_transactions(spark: SparkSession, table: str) -> DataFrame:
 
 
 def requeue_state_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         files_per_batch: int = 1) -> None:
+                         files_per_batch: int | None = 1) -> None:
     """Per shipment: attempts so far, whether an unprocessed requeue is open, last attempt.
 
     Exact repeats are removed by streaming deduplication over whole rows (seen
@@ -160,7 +160,7 @@ _HOURLY_SCHEMA = "hour timestamp_ntz, transactions bigint, late_transactions big
 
 
 def transaction_hourly_watermark(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                 delay_hours: int = 24, files_per_batch: int = 1) -> None:
+                                 delay_hours: int = 24, files_per_batch: int | None = 1) -> None:
     """Hourly counts of task transactions, each hour emitted once, as soon as it can't grow any more.
 
     A row's watermark is the greatest created_at among rows that arrived

@@ -44,14 +44,16 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType,
     return df
 
 
-def file_stream(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files arriving in `source`, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .parquet(source)
-    )
+def file_stream(spark: SparkSession, source: str, schema: T.StructType,
+                files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over the Parquet files arriving in `source`, oldest first.
+
+    Without `files_per_batch`, all files that have arrived make one batch.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def run_available(writer, checkpoint: str):
