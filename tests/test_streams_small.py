@@ -88,3 +88,14 @@ def test_each_hour_is_emitted_once_after_it_closes(spark):
     total = {(r.hour - t) / timedelta(hours=1): (r.transactions, r.late_transactions)
              for r in jobs.read_hourly_watermark(spark, table).collect()}
     assert total == {0: (2, 1), 1: (2, 0), 2: (1, 0), 25: (1, 0), 40: (1, 0)}
+
+
+def test_all_arrived_files_can_make_one_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-test-")
+    land, table, ckpt = f"{base}/in", f"{base}/table", f"{base}/ckpt"
+    t = datetime(2025, 10, 1)
+    for i in range(3):
+        _land(spark, land, i, "shipment", [dict(shipment_id=i, order_id=1, updated_at=t)])
+    jobs.shipment_state_stream(spark, f"{land}/arrival=*", table, ckpt, files_per_batch=None)
+    batches = spark.read.parquet(table).select("batch_id", "shipment_id").collect()
+    assert sorted(map(tuple, batches)) == [(0, 0), (0, 1), (0, 2)]
