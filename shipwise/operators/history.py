@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shipwise.config import ReportConfig
 from shipwise.functions.columns import clock
-from shipwise.functions.lineage import cut
+from shipwise.functions.lineage import cut, cut_step
 from shipwise.operators.coverage import PROFILE_COLUMNS, shipment_profile
 from shipwise.operators.shipments import queue_flagged_ids
 from shipwise.sources.tables import Warehouse
@@ -48,10 +48,12 @@ def queue_as_it_stood(wh: Warehouse, cfg: ReportConfig, clocks: Sequence[datetim
 
     Rows that became known later don't count, so a later export, cancellation or quote changes
     no earlier day. Orders, products and stock keep no history and are taken as they are.
+    Each day is stored before the next is replayed, so that no task holds the joins of all days.
     """
     queue = of_queue(wh, cfg)
     return reduce(DataFrame.union, [
-        shipment_profile(known_at(queue, at), cfg.at(at)).select(F.lit(at.date()).alias("snapshot_date"), *PROFILE_COLUMNS)
+        cut_step(shipment_profile(known_at(queue, at), cfg.at(at)).select(
+            F.lit(at.date()).alias("snapshot_date"), *PROFILE_COLUMNS))
         for at in clocks])
 
 
