@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipwise.operators.shipments import distinct_lines
@@ -18,32 +18,40 @@ def row_variants(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _key_conflicts(variants: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Distinct rows whose identifying columns are shared with a different row."""
-    renamed = [F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]
-    shared = (
-        variants.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_variants"))
+def conflicting_keys(name: str, variants: DataFrame) -> DataFrame | None:
+    """Identifying values that more than one distinct row has; None for a table without any."""
+    keys = TABLE_KEYS.get(name, ())
+    if not keys:
+        return None
+    return (
+        variants.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+        .agg(F.count(F.lit(1)).alias("_variants"))
         .where(F.col("_variants") > 1).drop("_variants")
     )
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    return variants.join(shared, reduce(lambda a, b: a & b, cond), "left_semi")
 
 
-def table_checks(name: str, df: DataFrame, variants: DataFrame | None = None) -> DataFrame:
+def _same_key(name: str) -> Column:
+    return reduce(lambda a, b: a & b, [
+        F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(TABLE_KEYS[name])])
+
+
+def table_checks(name: str, df: DataFrame, variants: DataFrame | None = None,
+                 shared: DataFrame | None = None) -> DataFrame:
     """Rows, NULL keys, repeated rows and conflicting rows of one table (3 rows).
 
-    `variants` may supply `row_variants(df)` already computed.
+    `variants` and `shared` may supply `row_variants(df)` and their `conflicting_keys`
+    already computed.
     """
     first = df.columns[0]
-    keys = TABLE_KEYS.get(name, ())
     variants = variants if variants is not None else row_variants(df)
+    shared = shared if shared is not None else conflicting_keys(name, variants)
     stats = variants.agg(
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("_copies"))), F.lit(0)).alias("null_key"),
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("repeated_row"),
     )
-    if keys:
-        conflicts = _key_conflicts(variants, keys).select(F.coalesce(F.sum("_copies"), F.lit(0)))
+    if shared is not None:
+        conflicts = variants.join(shared, _same_key(name), "left_semi").select(F.coalesce(F.sum("_copies"), F.lit(0)))
         stats = stats.withColumn("conflicting_key", conflicts.scalar())
     else:
         stats = stats.withColumn("conflicting_key", F.lit(0).cast("long"))
@@ -59,24 +67,24 @@ def raw_table_validation(wh: Warehouse, tables=tuple(TABLE_SCHEMAS)) -> DataFram
     return reduce(DataFrame.unionByName, [table_checks(t, wh[t]) for t in tables])
 
 
-def split_accepted(name: str, df: DataFrame, variants: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def split_accepted(name: str, df: DataFrame, variants: DataFrame | None = None,
+                   shared: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) rows of one table.
 
     Quarantined rows fail null_key or conflicting_key and carry the rule name
     in `rule` (one row per failed rule and copy); accepted rows are the other
-    distinct rows, one copy each.
+    distinct rows, one copy each. Both are told by the identifying columns alone,
+    so whole rows meet only the few conflicting keys.
     """
     first = df.columns[0]
-    keys = TABLE_KEYS.get(name, ())
     variants = variants if variants is not None else row_variants(df)
-    null_key = variants.where(F.col(first).isNull()).withColumn("rule", F.lit("null_key"))
-    bad = [null_key]
-    if keys:
-        bad.append(_key_conflicts(variants, keys).withColumn("rule", F.lit("conflicting_key")))
-    quarantined = reduce(DataFrame.unionByName, bad)
-    held = quarantined.select([F.col(c).alias(f"_q{i}") for i, c in enumerate(df.columns)])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_q{i}")) for i, c in enumerate(df.columns)])
-    accepted = variants.join(held, same, "left_anti")
+    shared = shared if shared is not None else conflicting_keys(name, variants)
+    quarantined = variants.where(F.col(first).isNull()).withColumn("rule", F.lit("null_key"))
+    accepted = variants.where(F.col(first).isNotNull())
+    if shared is not None:
+        quarantined = quarantined.unionByName(
+            variants.join(shared, _same_key(name), "left_semi").withColumn("rule", F.lit("conflicting_key")))
+        accepted = accepted.join(shared, _same_key(name), "left_anti")
     expand = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
     return (
         accepted.drop("_copies"),

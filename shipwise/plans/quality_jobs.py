@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipwise.functions.lineage import cut_step
 from shipwise.operators import quality
 from shipwise.sources import sinks
 from shipwise.sources.tables import TABLE_SCHEMAS, Warehouse
@@ -18,7 +19,8 @@ def raw_table_validation(spark: SparkSession, root: str, out: str | None = None)
     """Write accepted and quarantined rows of every input table, then return the rule counts.
 
     Each table's distinct rows with their copy counts are written once and
-    read back by both the split and the counts, so each table is shuffled once.
+    read back by both the split and the counts. So are its conflicting keys: as they
+    are few, they are sent to the rows, and each table is shuffled once.
     """
     from functools import reduce
 
@@ -28,10 +30,12 @@ def raw_table_validation(spark: SparkSession, root: str, out: str | None = None)
     for name in TABLE_SCHEMAS:
         sinks.write_table(quality.row_variants(wh[name]), f"{out}/variants/{name}")
         variants = spark.read.parquet(f"{out}/variants/{name}")
-        accepted, held = quality.split_accepted(name, wh[name], variants)
+        shared = quality.conflicting_keys(name, variants)
+        shared = shared if shared is None else cut_step(shared)
+        accepted, held = quality.split_accepted(name, wh[name], variants, shared)
         sinks.write_table(accepted, f"{out}/accepted/{name}")
         sinks.write_table(held, f"{out}/quarantine/{name}")
-        checks.append(quality.table_checks(name, wh[name], variants))
+        checks.append(quality.table_checks(name, wh[name], variants, shared))
     return reduce(DataFrame.unionByName, checks)
 
 
