@@ -233,10 +233,11 @@ def collocations(documents: DataFrame, settings: PhraseSettings = PhraseSettings
     counts = cut(_pair_counts(texts).where(F.col("n") >= settings.min_count))
     words = counts.where("b = 0").select("a", "n")
     pairs = counts.where("b <> 0")
-    rows = cut(_triple_counts(texts, pairs))
-    triples = rows.where("c IS NOT NULL").groupBy("a", "b", "c").agg(F.sum("n").alias("n")).where(
-        F.col("n") >= settings.min_count)
-    totals = rows.where("a IS NULL").groupBy("lang").agg(F.sum("n").alias("total"))
+    # summed over the shards before they are stored, and moved once for all three kinds of rows
+    rows = cut(_triple_counts(texts, pairs).groupBy("a", "b", "c", "word", "lang").agg(F.sum("n").alias("n")).where(
+        F.col("c").isNull() | (F.col("n") >= settings.min_count)))
+    triples = rows.where("c IS NOT NULL").select("a", "b", "c", "n")
+    totals = rows.where("a IS NULL").select("lang", F.col("n").alias("total"))
     spelled = rows.where("word IS NOT NULL").groupBy("a").agg(F.min("word").alias("word"), F.min("lang").alias("lang"))
     named = cut(words.join(spelled, "a").withColumnRenamed("n", "count"))
 

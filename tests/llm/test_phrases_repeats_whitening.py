@@ -88,6 +88,23 @@ def test_phrases_match_a_plain_count(spark, texts, monkeypatch):
     assert want and sorted(map(tuple, got.collect())) == want
 
 
+def test_stored_counts_do_not_grow_with_copies(spark, texts, monkeypatch):
+    stored, cut = [], phrases.cut
+
+    def counted(df):
+        kept = cut(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(phrases, "SHARD", 20_000)
+    monkeypatch.setattr(phrases, "cut", counted)
+    for copies in (1, 4):
+        # each count is as many times higher, so the same phrases are frequent
+        df = spark.createDataFrame(texts * copies, SCHEMA).repartition(3)
+        phrases.collocations(df, PhraseSettings(min_count=5 * copies))
+    assert stored[: len(stored) // 2] == stored[len(stored) // 2 :]
+
+
 def test_components_match_a_library_solver():
     rng = np.random.default_rng(3)
     for n in (1, 2, 3, 40):
