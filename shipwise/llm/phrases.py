@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwise.functions.lineage import cut
+from shipwise.llm.bitmaps import bitmap_of, may_hold
 from shipwise.llm.rolling import hash_stretches, mixed
 from shipwise.llm.text import whole_text
 
@@ -27,8 +28,6 @@ from shipwise.llm.text import whole_text
 SHARD = 1 << 20
 #: Texts of a batch that are taken out of it together.
 SLICE = 256
-#: Bits of the map of frequent pairs (8 MB).
-MAP_BITS = 1 << 26
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BREAK = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -127,8 +126,8 @@ def _shards(batches: Iterator) -> Iterator[tuple[ShardIndex, list]]:
         yield index()
 
 
-def _bit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (mixed(a ^ mixed(b)) % np.uint64(MAP_BITS)).astype(np.int64)
+def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a ^ mixed(b)
 
 
 def _pair_counts(texts: DataFrame) -> DataFrame:
@@ -152,33 +151,9 @@ def _pair_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def _frequent_map(pairs: DataFrame) -> np.ndarray:
-    """A bitmap with the bits of all given pairs set, 8 MB however many there are."""
-    def bits(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        for batch in batches:
-            a, b = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
-            bit = _bit(a, b)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bit >> 6), pa.array((np.uint64(1) << (bit & 63).astype(np.uint64)).view(np.int64))],
-                ["word", "bits"])
-
-    found = pairs.select("a", "b").mapInArrow(bits, "word long, bits long").groupBy("word").agg(
-        F.bit_or("bits").alias("bits")).toArrow()
-    out = np.zeros(MAP_BITS // 64, np.int64)
-    out[found.column("word").to_numpy()] = found.column("bits").to_numpy()
-    return out.view(np.uint8)
-
-
-def _known(bitmap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    bit = _bit(a, b)
-    return (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
-
-
 def _triple_counts(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """Three kinds of rows: a, b, c and n; a with its word and lang; lang with its words n."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(_frequent_map(frequent))
+    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_of(frequent.select("a", "b"), _pair))
 
     def rows(found: tuple[ShardIndex, list]) -> list:
         import pyarrow as pa
@@ -186,11 +161,11 @@ def _triple_counts(texts: DataFrame, frequent: DataFrame) -> DataFrame:
         shard, langs = found
         names, n = shard.names, shard.breaks
         last, first, low, size = shard.extend_left(*shard.words())
-        kept = _known(bitmap.value, names[first - n], names[last])
+        kept = may_hold(bitmap.value, _pair(names[first - n], names[last]))
         last, first, low, size = last[kept], first[kept] - n, low[kept], size[kept]
         pair, after, triples = shard.extend_right(low, size, 2)
         after -= n
-        kept = _known(bitmap.value, names[last[pair]], names[after])
+        kept = may_hold(bitmap.value, _pair(names[last[pair]], names[after]))
         pair, after, triples = pair[kept], after[kept], triples[kept]
         used = np.union1d(first, last)
         at, data = shard.at[used], shard.data.tobytes()

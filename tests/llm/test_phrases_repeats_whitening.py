@@ -56,6 +56,21 @@ def test_long_texts_are_judged_across_steps(spark, monkeypatch):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in got.collect()} == {1: [], 2: [(1, 1501)]}
 
 
+def test_nothing_is_stored_for_texts_without_repeats(spark, monkeypatch):
+    stored, cut = [], repeats.cut
+
+    def counted(df):
+        kept = cut(df)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(repeats, "cut", counted)
+    rng = random.Random(6)
+    rows = [(i, "".join(rng.choice("abcdefgh") for _ in range(2000))) for i in range(20)]
+    got = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.n_removed for r in got} == {0} and sum(stored) == 0
+
+
 def _phrases_by_hand(rows: list[tuple], least: int) -> list[tuple]:
     counts, totals = defaultdict(Counter), Counter()
     for _, text, lang, *_ in rows:
