@@ -6,7 +6,8 @@ further. The first digit is 50 bytes long: the stretch of least hash within the
 Neighbouring windows mostly share it, so one row stands for all windows of a digit, a block
 of about 25. Most digits stand in one block only; a first count tells which don't, and only their
 blocks are compared. A block whose whole text is repeated is settled at once. Only where blocks agree
-in their digit but not in their text are windows compared one by one, by their full depth.
+in their digit but not in their text does a second digit of 90 bytes make smaller blocks, told
+apart in the same way, and only what they leave open is compared one by one, by full depth.
 What is equal then is exactly the repeated windows.
 
 Each pass keeps the first place of every group by a combining aggregate and tells a document
@@ -16,7 +17,7 @@ which of its own windows are first, so no task ever holds a group.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import Broadcast
@@ -36,6 +37,7 @@ STEP = 1 << 20
 class RepeatSettings:
     window: int = 100
     digit: int = 50
+    second_digit: int = 90
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -129,6 +131,33 @@ def _undecided(batch, texts: list[bytes], settings: RepeatSettings, shared: Broa
     return spread(np.isin(place, _places(batch, "open"))), spread(~np.isin(place, _places(batch, "firsts")))
 
 
+def _parts(batch, texts: list[bytes], settings: RepeatSettings, shared: Broadcast) -> tuple:
+    """As `_undecided`, with the blocks of the second digit and the one that each undecided window is in."""
+    place, repeats = _undecided(batch, texts, settings, shared)
+    found = blocks(texts, replace(settings, digit=settings.second_digit))
+    return place, repeats, found, np.searchsorted((found[0] << 40) + found[2], place, side="right") - 1
+
+
+def _still_undecided(batch, texts: list[bytes], settings: RepeatSettings, shared: Broadcast) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that neither digit settles, and windows known as repeats."""
+    place, repeats, (text, _, first, _), own = _parts(batch, texts, settings, shared)
+    part = ((text << 40) + first)[own]
+    again = place[~np.isin(part, _places(batch, "part_firsts"))]
+    return place[np.isin(part, _places(batch, "part_open"))], np.concatenate([repeats, again])
+
+
+def _block_rows(batch, texts: list[bytes], found: tuple[np.ndarray, ...], settings: RepeatSettings):
+    """Rows for blocks, each with a hash of its whole text."""
+    import xxhash
+
+    text, digit, first, last = found
+    whole = np.fromiter(
+        (xxhash.xxh3_64_intdigest(texts[t][a : b + settings.window])
+         for t, a, b in zip(text.tolist(), first.tolist(), last.tolist(), strict=True)),
+        np.uint64, len(text)).view(np.int64)
+    return _rows(batch, text, first, digit, whole)
+
+
 def _rows(batch, text: np.ndarray, start: np.ndarray, digit: np.ndarray, whole: np.ndarray):
     """One row for the first place of every (digit, whole) in each text; starts rise within a text."""
     import pyarrow as pa
@@ -150,29 +179,38 @@ def _first_places(rows: DataFrame) -> DataFrame:
     return rows.groupBy("digit", "whole").agg(F.min(least).alias("doc_id"), F.min_by("start", least).alias("start"))
 
 
-def _mark_blocks(docs: DataFrame, settings: RepeatSettings, shared: Broadcast) -> DataFrame:
-    """Per document the blocks whose text is new there (`firsts`), and those still `open`."""
-    def digits(batches: Iterator) -> Iterator:
-        import xxhash
-
-        for batch in batches:
-            texts = _bytes(batch)
-            text, digit, first, last = _shared_blocks(texts, settings, shared)
-            whole = np.fromiter(
-                (xxhash.xxh3_64_intdigest(texts[t][a : b + settings.window])
-                 for t, a, b in zip(text.tolist(), first.tolist(), last.tolist(), strict=True)),
-                np.uint64, len(text)).view(np.int64)
-            yield _rows(batch, text, first, digit, whole)
-
-    firsts = _first_places(docs.mapInArrow(digits, _ROWS))
+def _marks(rows: DataFrame, firsts_name: str, open_name: str) -> DataFrame:
+    """Per document the blocks whose text is new there, and those of them that are still open."""
+    firsts = _first_places(rows)
     alone = firsts.groupBy("digit").agg(
         F.count("*").alias("n"), F.first("doc_id").alias("doc_id"), F.first("start").alias("start")).where("n = 1")
     marks = firsts.select("doc_id", "start", F.lit(False).alias("alone")).union(
         alone.select("doc_id", "start", F.lit(True)))
     starts = marks.groupBy("doc_id").agg(F.collect_list(F.when(~F.col("alone"), F.col("start"))).alias("firsts"),
                                          F.collect_list(F.when(F.col("alone"), F.col("start"))).alias("alone"))
-    return cut(starts.select(F.col("doc_id").alias("marked"), "firsts",
-                             F.array_except("firsts", "alone").alias("open")))
+    return starts.select(F.col("doc_id").alias("marked"), F.col("firsts").alias(firsts_name),
+                         F.array_except("firsts", "alone").alias(open_name))
+
+
+def _mark_blocks(docs: DataFrame, settings: RepeatSettings, shared: Broadcast) -> DataFrame:
+    def digits(batches: Iterator) -> Iterator:
+        for batch in batches:
+            texts = _bytes(batch)
+            yield _block_rows(batch, texts, _shared_blocks(texts, settings, shared), settings)
+
+    return cut(_marks(docs.mapInArrow(digits, _ROWS), "firsts", "open"))
+
+
+def _mark_parts(marked: DataFrame, settings: RepeatSettings, shared: Broadcast) -> DataFrame:
+    """As `_mark_blocks`, for the smaller blocks that hold windows of open ones."""
+    def parts(batches: Iterator) -> Iterator:
+        for batch in batches:
+            texts = _bytes(batch)
+            _, _, found, own = _parts(batch, texts, settings, shared)
+            used = np.unique(own)
+            yield _block_rows(batch, texts, tuple(column[used] for column in found), settings)
+
+    return _marks(marked.mapInArrow(parts, _ROWS), "part_firsts", "part_open")
 
 
 def _with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -180,13 +218,13 @@ def _with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def _mark_windows(marked: DataFrame, settings: RepeatSettings, shared: Broadcast) -> DataFrame:
-    """Per document the windows of open blocks that are new there."""
+    """Per document the windows of open parts that are new there."""
     def windows(batches: Iterator) -> Iterator:
         import xxhash
 
         for batch in batches:
             texts = _bytes(batch)
-            place, _ = _undecided(batch, texts, settings, shared)
+            place, _ = _still_undecided(batch, texts, settings, shared)
             text, start = place >> 40, place & ((1 << 40) - 1)
             hashes = np.frombuffer(b"".join(
                 xxhash.xxh3_128_digest(texts[t][s : s + settings.window])
@@ -213,16 +251,17 @@ def repeated_spans(documents: DataFrame, settings: RepeatSettings = RepeatSettin
     docs = documents.select("doc_id", whole_text().alias("text"))
 
     shared = _shared_digits(docs, settings)
-    # both uses of `marked` are in one plan, so that the texts are moved once
+    # all uses of `marked` are in one plan, so that the texts are moved once
     marked = _with_marks(docs, _mark_blocks(docs, settings, shared))
-    judged = _with_marks(marked, _mark_windows(marked.where(F.size("open") > 0), settings, shared))
+    marked = _with_marks(marked, _mark_parts(marked.where(F.size("open") > 0), settings, shared))
+    judged = _with_marks(marked, _mark_windows(marked.where(F.size("part_open") > 0), settings, shared))
 
     def spans(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
             texts = _bytes(batch)
-            place, repeats = _undecided(batch, texts, settings, shared)
+            place, repeats = _still_undecided(batch, texts, settings, shared)
             again = np.sort(np.concatenate([repeats, place[~np.isin(place, _places(batch, "windows"))]]))
             # windows that overlap or touch make one span
             apart = np.flatnonzero(np.diff(again) > settings.window) + 1
